@@ -28,4 +28,4 @@ def clean_code_or_null(c: str | Column) -> Column:
 
 def is_digits(c: str | Column) -> Column:
     """True when the trimmed text is one or more ASCII digits."""
-    return F.coalesce(F.trim(_col(c)).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(F.trim(_col(c)).rlike(r"^[0-9]+\z"), F.lit(False))
