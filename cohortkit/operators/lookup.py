@@ -7,6 +7,8 @@ that grows with the data can never exhaust executor memory.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,26 @@ from cohortkit.functions.codes import clean_code
 
 LOOKUP_MAX_ROWS = 200_000
 
+_bounded: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def is_bounded(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.  The count reads at
+    most ``max_rows + 1`` rows and is remembered for this DataFrame object."""
+    known = _bounded.get(df)
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        _bounded[df] = known
+    return known
 
-def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+
+def checked_broadcast(
+    df: DataFrame, source: DataFrame | None = None, max_rows: int = LOOKUP_MAX_ROWS
+) -> DataFrame:
+    """``broadcast(df)`` when ``source`` (``df`` itself by default, or the
+    table ``df`` was filtered and aggregated from) has at most ``max_rows``
+    rows; otherwise ``df`` unchanged, so Spark picks a shuffled join."""
+    if is_bounded(source if source is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -41,7 +59,7 @@ def code_lookup(
         .agg(picked.alias("_v"))
         .select(key, *[F.col(f"_v.{dst}").alias(dst) for dst in columns])
     )
-    return checked_broadcast(table)
+    return checked_broadcast(table, source=code_values)
 
 
 def decode(

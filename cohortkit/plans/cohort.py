@@ -65,7 +65,7 @@ def enrolled_terms(
         & (campus != F.lit(cfg.excluded_campus))
         & (clean_code("level") == F.lit(cfg.enrolled_level))
     ).select("term", "student_id", clean_code_or_null("status").alias("status_code"))
-    statuses = checked_broadcast(enrolling_statuses(code_values, cfg))
+    statuses = checked_broadcast(enrolling_statuses(code_values, cfg), source=code_values)
     return (
         qualifying.join(statuses, "status_code", "left_semi")
         .select("term", "student_id")
