@@ -59,18 +59,22 @@ def enrolled_terms(
     regs = registrations
     if falls_only:
         regs = regs.filter(fall_term_filter("term", cfg))
+    return qualifying_registrations(regs, code_values, cfg).distinct()
+
+
+def qualifying_registrations(
+    registrations: DataFrame, code_values: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """(term, student_id) of every qualifying registration, repeats kept.
+    Works on a batch or a streaming ``registrations``."""
     campus = clean_code_or_null("campus")
-    qualifying = regs.filter(
+    qualifying = registrations.filter(
         campus.isNotNull()
         & (campus != F.lit(cfg.excluded_campus))
         & (clean_code("level") == F.lit(cfg.enrolled_level))
     ).select("term", "student_id", clean_code_or_null("status").alias("status_code"))
     statuses = checked_broadcast(enrolling_statuses(code_values, cfg), source=code_values)
-    return (
-        qualifying.join(statuses, "status_code", "left_semi")
-        .select("term", "student_id")
-        .distinct()
-    )
+    return qualifying.join(statuses, "status_code", "left_semi").select("term", "student_id")
 
 
 def clean_student_records(student_records: DataFrame) -> DataFrame:
