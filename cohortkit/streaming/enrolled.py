@@ -48,6 +48,7 @@ class EnrolledTermsStream:
         registrations = (
             spark.readStream.schema(declared_schema("registrations"))
             .option("maxFilesPerTrigger", self.max_files)
+            .option("recursiveFileLookup", True)
             .parquet(stream_path(self.source))
         )
         keys = qualifying_registrations(registrations, code_values, cfg).dropDuplicates(
