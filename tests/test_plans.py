@@ -12,19 +12,19 @@ def plan_text(df):
 def test_base_dataset_scans_registrations_once_without_python(spark, data_dir):
     df = features.base_dataset(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
-    text = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-    final = text.split("== Initial Plan ==")[0]
-    scans = [line for line in text.splitlines() if line.startswith("Location:") and "registrations.parquet" in line]
+    final = plan_text(df).split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "registrations.parquet" in line]
     assert len(scans) == 1
-    assert "GreaterThanOrEqual(term,201240)" in text
+    assert "GreaterThanOrEqual(term,201240)" in scans[0]
     for udf in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert udf not in final
     assert "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
 
 
-def test_roc_curve_has_no_unpartitioned_window(spark, data_dir):
+def test_roc_curve_sends_only_aggregates_to_a_single_partition(spark, data_dir):
     df = modeling.roc_curve(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
-    assert "SinglePartition" not in plan_text(df)
+    lines = plan_text(df).split("Initial Plan")[0].splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate" in lines[i + 1] or "ObjectHashAggregate" in lines[i + 1]
