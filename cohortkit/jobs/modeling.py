@@ -30,7 +30,9 @@ def prepared_frame(t: Tables) -> DataFrame:
     frame = outcomes.with_split(outcome_rows(t), DEFAULT_CONFIG)
     train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    return train.unionByName(test).checkpoint()
+    frame = train.unionByName(test)
+    parallelism = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(parallelism, "student_id").checkpoint()
 
 
 def outcome_frame(spark: SparkSession, root: str) -> DataFrame:

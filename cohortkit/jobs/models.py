@@ -24,22 +24,16 @@ def prepared_model_frame(spark: SparkSession, root: str) -> DataFrame:
     frame = outcomes.with_split(model_frame(spark, root), DEFAULT_CONFIG)
     train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    return train.unionByName(test).checkpoint()
+    frame = train.unionByName(test)
+    parallelism = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(parallelism, "student_id").checkpoint()
 
 
 def run_models(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """Evaluate the named models; models with equal predictor counts share
-    one batched fit."""
+    """Evaluate the named models together in one batched fit."""
     frame = prepared_model_frame(spark, root)
-    by_size: dict[int, list[plan.ModelSpec]] = {}
-    for n in names:
-        by_size.setdefault(len(SPECS[n].features), []).append(SPECS[n])
-    reports = [plan.model_report(plan.evaluate_models(frame, specs, DEFAULT_CONFIG), frame)
-               for specs in by_size.values()]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    specs = [SPECS[n] for n in names]
+    return plan.model_report(plan.evaluate_models(frame, specs, DEFAULT_CONFIG), frame)
 
 
 def model_act(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,14 +52,6 @@ def _softplus(eta: Column) -> Column:
     return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
 
 
-def coefficient_map(fits: dict[str, list[float]]) -> Column:
-    """A literal map fit id -> coefficient array, looked up per row."""
-    pairs = chain.from_iterable(
-        (F.lit(fid), F.array(*[F.lit(float(b)) for b in beta])) for fid, beta in fits.items()
-    )
-    return F.create_map(*pairs)
-
-
 def linear_predictor(beta: Column, features: list[str]) -> Column:
     eta = beta[0]
     for j, name in enumerate(features, start=1):
@@ -72,16 +63,31 @@ def probability(eta: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
+def coefficient_table(spark, fits: dict[str, list[float]]) -> DataFrame:
+    """Coefficients as a small table (fit, beta); passing them as data keeps the
+    generated code identical from one Newton step to the next."""
+    return spark.createDataFrame(
+        [(fid, [float(b) for b in beta]) for fid, beta in fits.items()], "_fit string, _beta array<double>"
+    )
+
+
+def with_coefficients(df: DataFrame, fit_col: str, fits: dict[str, list[float]]) -> DataFrame:
+    """Adds ``_beta`` for each row's fit.  The table has one row per fit, a
+    number fixed by the caller's models and folds, so it is broadcast."""
+    table = F.broadcast(coefficient_table(df.sparkSession, fits))
+    return df.join(table, df[fit_col] == table["_fit"], "inner").drop("_fit")
+
+
 def _step_aggregates(
     df: DataFrame, fit_col: str, features: list[str], label: str, beta_by_fit: dict[str, list[float]]
 ) -> dict[str, dict]:
     k = len(features) + 1
-    beta = F.element_at(coefficient_map(beta_by_fit), F.col(fit_col))
-    eta = linear_predictor(beta, features)
+    staged = with_coefficients(df, fit_col, beta_by_fit)
+    eta = linear_predictor(F.col("_beta"), features)
     p = probability(eta)
     y = F.col(label)
     xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    staged = df.filter(F.col(fit_col).isin(list(beta_by_fit))).select(
+    staged = staged.select(
         fit_col, y.alias("_y"), *[x.alias(f"_x{j}") for j, x in enumerate(xs)], eta.alias("_eta"), p.alias("_p")
     )
     yc, pc, ec = F.col("_y"), F.col("_p"), F.col("_eta")
@@ -124,15 +130,20 @@ def fit_logistic(
     label: str = "label",
     max_iter: int = 50,
     tol: float = 1e-10,
+    dims: dict[str, int] | None = None,
 ) -> dict[str, LogisticFit]:
     """Fit ``label ~ 1 + features`` separately for every fit id.
 
-    Rows with a NULL feature should be removed by the caller.  A fit stops
-    when the relative change in deviance is below ``tol``; separation or a
-    singular information matrix leaves it marked not converged.
+    ``dims`` gives, per fit, how many leading features it uses (default all);
+    the remaining columns are ignored for that fit, so fits with different
+    predictor counts share one pass.  Rows with a NULL feature should be
+    removed by the caller.  A fit stops when the relative change in deviance
+    is below ``tol``; separation or a singular information matrix leaves it
+    marked not converged.
     """
     k = len(features) + 1
-    terms = [INTERCEPT] + list(features)
+    dims = dims or {}
+    used = {fid: dims.get(fid, len(features)) + 1 for fid in fit_ids}
     beta = {fid: np.zeros(k) for fid in fit_ids}
     prev_dev: dict[str, float] = {}
     done: dict[str, LogisticFit] = {}
@@ -142,41 +153,38 @@ def fit_logistic(
             break
         stats = _step_aggregates(df, fit_col, features, label, active)
         for fid in active:
+            m = used[fid]
+            terms = [INTERCEPT] + list(features[: m - 1])
             s = stats.get(fid)
             if s is None:
-                done[fid] = LogisticFit(fid, terms, [float("nan")] * k, [float("nan")] * k,
+                done[fid] = LogisticFit(fid, terms, [float("nan")] * m, [float("nan")] * m,
                                         0, 0, float("nan"), float("nan"), it, False, ["no rows"])
                 continue
             dev = -2.0 * s["ll"]
             try:
-                cov = np.linalg.inv(s["info"])
+                cov = np.linalg.inv(s["info"][:m, :m])
             except np.linalg.LinAlgError:
                 cov = None
             converged = fid in prev_dev and abs(dev - prev_dev[fid]) / (abs(dev) + 0.1) < tol
             if converged or cov is None or it == max_iter:
-                se = [math.sqrt(v) if cov is not None and v > 0 else float("nan")
-                      for v in (np.diag(cov) if cov is not None else [float("nan")] * k)]
+                diag = np.diag(cov) if cov is not None else [float("nan")] * m
+                se = [math.sqrt(v) if v > 0 else float("nan") for v in diag]
                 notes = [] if cov is not None else ["singular information matrix"]
                 done[fid] = LogisticFit(
-                    fid, terms, [float(b) for b in beta[fid]], se, s["n"], int(round(s["sy"])),
+                    fid, terms, [float(b) for b in beta[fid][:m]], se, s["n"], int(round(s["sy"])),
                     dev, _null_deviance(s["n"], s["sy"]), it, bool(converged and cov is not None), notes,
                 )
                 continue
             prev_dev[fid] = dev
-            beta[fid] = beta[fid] + cov @ s["score"]
+            step = np.zeros(k)
+            step[:m] = cov @ s["score"][:m]
+            beta[fid] = beta[fid] + step
     return done
 
 
-def score_rows(df: DataFrame, fits: dict[str, LogisticFit], fit_col: str | None, features: list[str],
-               fit_id: str | None = None) -> DataFrame:
-    """Adds ``p_s``: P(label = 1) under the row's fit (or one fixed ``fit_id``).
-    A NULL feature gives a NULL probability."""
-    coefs = {fid: f.estimate for fid, f in fits.items()}
-    if fit_id is not None:
-        beta = F.array(*[F.lit(float(b)) for b in coefs[fit_id]])
-    else:
-        beta = F.element_at(coefficient_map(coefs), F.col(fit_col))
-    return df.withColumn("p_s", probability(linear_predictor(beta, features)))
+def padded(fit: LogisticFit, k: int) -> list[float]:
+    """The fit's coefficients padded with zeros to ``k`` entries."""
+    return list(fit.estimate) + [0.0] * (k - len(fit.estimate))
 
 
 def deviance_residual(y: Column, eta: Column) -> Column:

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_CONFIG, CohortConfig
 from cohortkit.plans import evaluation, outcomes
-from cohortkit.plans.logistic import LogisticFit, fit_logistic, linear_predictor, probability, coefficient_map
+from cohortkit.plans.logistic import (
+    LogisticFit,
+    fit_logistic,
+    linear_predictor,
+    padded,
+    probability,
+    with_coefficients,
+)
 
 
 @dataclass(frozen=True)
@@ -69,62 +76,94 @@ def _map(pairs: dict[str, float | int | None], value_type: str) -> Column:
 
 
 def _generic(spec: ModelSpec, k: int) -> list[Column]:
-    return [F.col(spec.features[j]).cast("double").alias(f"x{j + 1}") for j in range(k)]
+    """The spec's predictors as x1..xk; a model with fewer predictors is padded
+    with zeros, which its fits ignore."""
+    return [
+        (F.col(spec.features[j]).cast("double") if j < len(spec.features) else F.lit(0.0)).alias(f"x{j + 1}")
+        for j in range(k)
+    ]
+
+
+def width(specs: list[ModelSpec]) -> int:
+    return max(len(s.features) for s in specs)
+
+
+def _complete(spec: ModelSpec) -> Column:
+    cond = F.lit(True)
+    for c in spec.features:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    return cond
+
+
+def _own_fold(spec: ModelSpec) -> Column:
+    return F.concat(F.lit(f"{spec.name}/cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
+
+
+def _entry(fit: Column, spec: ModelSpec, k: int) -> Column:
+    return F.struct(fit.alias("fit"), *_generic(spec, k))
 
 
 def training_design(train: DataFrame, specs: list[ModelSpec], cfg: CohortConfig) -> DataFrame:
-    """(fit, label, x1..xk) rows: each training row once per fit it trains."""
-    k = len(specs[0].features)
-    parts = []
+    """(fit, label, x1..xk) rows: each training row once per fit it trains,
+    for every model at once, generated inside a single scan by ``explode``.
+    The row's own fold is dropped by a plain filter after the explode."""
+    k = width(specs)
+    entries = []
     for spec in specs:
-        complete = train.filter(F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in spec.features)))
-        ids = F.array(*[F.lit(f"{spec.name}/{fid}") for fid in fold_ids(cfg)], F.lit(f"{spec.name}/final"))
-        own = F.concat(F.lit(f"{spec.name}/cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
-        fits = F.filter(ids, lambda x: x != own)
-        parts.append(complete.select(F.explode(fits).alias("fit"), "label", *_generic(spec, k)))
-    design = parts[0]
-    for p in parts[1:]:
-        design = design.unionByName(p)
-    return design
+        for fid in fold_ids(cfg) + ["final"]:
+            entries.append(
+                F.struct(
+                    F.lit(f"{spec.name}/{fid}").alias("fit"),
+                    F.lit(fid).alias("part"),
+                    _complete(spec).alias("ok"),
+                    *_generic(spec, k),
+                )
+            )
+    own = F.concat(F.lit("cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
+    rows = train.select("label", own.alias("_own"), F.explode(F.array(*entries)).alias("_e"))
+    return rows.filter(F.col("_e.ok") & (F.col("_e.part") != F.col("_own"))).select(
+        F.col("_e.fit").alias("fit"), "label", *[F.col(f"_e.x{j + 1}").alias(f"x{j + 1}") for j in range(k)]
+    )
 
 
 def scoring_design(frame: DataFrame, specs: list[ModelSpec]) -> DataFrame:
     """Held-out rows: a training row is scored by the fit of its own fold, a
-    test row by the final fit.  Keeps term, student_id, outcome, split, fold."""
-    k = len(specs[0].features)
-    parts = []
+    test row by the final fit, for every model in one scan.  Keeps term,
+    student_id, outcome, label, split and fold."""
+    k = width(specs)
+    entries = []
     for spec in specs:
-        own = F.when(
-            F.col("split") == "train",
-            F.concat(F.lit(f"{spec.name}/cv"), F.lpad(F.col("fold").cast("string"), 2, "0")),
-        ).otherwise(F.lit(f"{spec.name}/final"))
-        parts.append(
-            frame.select(
-                F.lit(spec.name).alias("model"), own.alias("fit"), "term", "student_id", "outcome",
-                "label", "split", "fold", *_generic(spec, k),
-            )
-        )
-    design = parts[0]
-    for p in parts[1:]:
-        design = design.unionByName(p)
-    return design
+        own = F.when(F.col("split") == "train", _own_fold(spec)).otherwise(F.lit(f"{spec.name}/final"))
+        entries.append(F.struct(F.lit(spec.name).alias("model"), own.alias("fit"), *_generic(spec, k)))
+    rows = frame.select("term", "student_id", "outcome", "label", "split", "fold", F.explode(F.array(*entries)).alias("_e"))
+    return rows.select(
+        F.col("_e.model").alias("model"), F.col("_e.fit").alias("fit"), "term", "student_id", "outcome",
+        "label", "split", "fold", *[F.col(f"_e.x{j + 1}").alias(f"x{j + 1}") for j in range(k)],
+    )
 
 
 def learn_preprocessing(design: DataFrame, specs: list[ModelSpec], n_fits: int) -> dict:
-    """Per-fit Box-Cox exponents (integer tenths) and standardization moments."""
-    k = len(specs[0].features)
+    """Per-fit Box-Cox exponents (integer tenths) and standardization moments,
+    learned only on each model's own predictors."""
+    k = width(specs)
     cols = [f"x{j + 1}" for j in range(k)]
+    own_columns = F.lit(False)
+    for spec in specs:
+        names = [f"x{j + 1}" for j in range(len(spec.features))]
+        own_columns = own_columns | (
+            F.substring_index(F.col("fit"), "/", 1) == spec.name
+        ) & F.col("column_name").isin(names)
     params: dict = {"tenths": {c: {} for c in cols}, "mean": {c: {} for c in cols}, "sd": {c: {} for c in cols}}
     box = [s.name for s in specs if s.boxcox]
     std = [s.name for s in specs if s.standardize]
     model_of = F.substring_index(F.col("fit"), "/", 1)
     if box:
-        long = outcomes.to_long(design.filter(model_of.isin(box)), ["fit"], cols)
+        long = outcomes.to_long(design.filter(model_of.isin(box)), ["fit"], cols).filter(own_columns)
         for r in outcomes.boxcox_lambdas(long, ["fit", "column_name"], "value", n_fits * k).collect():
             params["tenths"][r["column_name"]][r["fit"]] = r["tenths"]
     if std:
         staged = apply_boxcox(design.filter(model_of.isin(std)), params, cols)
-        long = outcomes.to_long(staged, ["fit"], cols)
+        long = outcomes.to_long(staged, ["fit"], cols).filter(own_columns)
         for r in outcomes.standard_stats(long, ["fit", "column_name"], "value").collect():
             params["mean"][r["column_name"]][r["fit"]] = r["mean"]
             params["sd"][r["column_name"]][r["fit"]] = r["sd"]
@@ -154,26 +193,28 @@ def apply_preprocessing(df: DataFrame, params: dict, cols: list[str]) -> DataFra
 
 
 def evaluate_models(frame: DataFrame, specs: list[ModelSpec], cfg: CohortConfig = DEFAULT_CONFIG) -> ModelRun:
-    """Cross-validate, refit and score ``specs`` (same predictor count) on
-    ``frame``, which has split, fold (training rows), label and the predictors.
-    The frame should be materialized (checkpointed) by the caller: each Newton
-    step scans it once."""
-    k = len(specs[0].features)
-    if any(len(s.features) != k for s in specs):
-        raise ValueError("models evaluated together must have the same number of predictors")
+    """Cross-validate, refit and score ``specs`` on ``frame``, which has split,
+    fold (training rows), label and the predictors.  All models and folds
+    advance together, one grouped aggregate per Newton step.  The frame should
+    be materialized (checkpointed) by the caller: each step scans it once."""
+    k = width(specs)
     cols = [f"x{j + 1}" for j in range(k)]
     ids = [f"{s.name}/{fid}" for s in specs for fid in fold_ids(cfg) + ["final"]]
+    dims = {f"{s.name}/{fid}": len(s.features) for s in specs for fid in fold_ids(cfg) + ["final"]}
     train = frame.filter(F.col("split") == "train")
     design = training_design(train, specs, cfg)
     params = learn_preprocessing(design, specs, len(ids))
     prepared = apply_preprocessing(design, params, cols).filter(
         F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols))
     )
-    fits = fit_logistic(prepared, "fit", ids, cols)
-    coefs = {fid: f.estimate for fid, f in fits.items()}
-    scored = apply_preprocessing(scoring_design(frame, specs), params, cols)
-    beta = F.element_at(coefficient_map(coefs), F.col("fit"))
-    scored = scored.withColumn("p_s", probability(linear_predictor(beta, cols)))
+    fits = fit_logistic(prepared, "fit", ids, cols, dims=dims)
+    coefs = {fid: padded(f, k + 1) for fid, f in fits.items()}
+    scored = with_coefficients(apply_preprocessing(scoring_design(frame, specs), params, cols), "fit", coefs)
+    scored = (
+        scored.withColumn("p_s", probability(linear_predictor(F.col("_beta"), cols)))
+        .drop("_beta")
+        .checkpoint()
+    )
     held = scored.filter(F.col("split") == "train")
     n_groups = len(ids)
     metrics = evaluation.class_metrics(held, ["model", "fold"], "p_s", "label").join(

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.sources.parquet import read_table
 
@@ -84,7 +83,3 @@ def land_tables(
             raise LandingError(f"{table}: landed {landed} rows, source has {expected}")
         counts.append((table, landed))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -1,6 +1,5 @@
 """Cohort rules on hand-built rows (all made up for the tests)."""
 
-from pyspark.sql import functions as F
 
 from cohortkit.plans import cohort as plan
 from tests.builders import codes, rec, reg, table

@@ -4,7 +4,6 @@ roster refresh, on rows built by the tests (all made up)."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans.quality import clean_names
