@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_CONFIG
 from cohortkit.jobs.cohort import cohort_from
+from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans import datasets
 from cohortkit.plans import features as plan
 from cohortkit.sources.parquet import Tables
@@ -118,3 +119,17 @@ def base_dataset(spark: SparkSession, root: str) -> DataFrame:
         t.code_values,
         DEFAULT_CONFIG,
     )
+
+
+def retention_by_demographic(spark: SparkSession, root: str) -> DataFrame:
+    """Persistence rates by entry fall, race category and first-generation flag."""
+    t = Tables(spark, root)
+    roster, cohort = cohort_from(t)
+    status = cohort_plan.retention_status(cohort_plan.horizon_facts(cohort, roster, t.credentials))
+    people = plan.person_demographics(t.persons, t.code_values, t.student_attributes)
+    return datasets.retention_by_demographic(status, people)
+
+
+def gpa_by_act_band(spark: SparkSession, root: str) -> DataFrame:
+    """High-school and first-year college GPA by ACT composite band."""
+    return datasets.gpa_by_act_band(score_gpa_dataset(spark, root))

@@ -117,3 +117,49 @@ def base_dataset(
         F.col("year_one_gpa").alias("year_one_cum_gpa"),
         F.col("lifetime_gpa").alias("year_two_cum_gpa"),
     )
+
+
+PERSISTED = ("Retained", "Graduated")
+
+
+def retention_by_demographic(status: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Persistence one and two falls after entry, by entry fall, race category
+    and first-generation flag (NULL groups kept for students without a
+    person row)."""
+    rows = status.join(demographics.select("student_id", "race_desc", "first_gen"), "student_id", "left")
+
+    def persisted(col: str) -> F.Column:
+        return F.count(F.when(F.col(col).isin(list(PERSISTED)), F.lit(1)))
+
+    counts = rows.groupBy("term", "race_desc", "first_gen").agg(
+        F.count(F.lit(1)).alias("students"),
+        persisted("status_year_one").alias("persisted_year_one"),
+        persisted("status_year_two").alias("persisted_year_two"),
+    )
+    return counts.select(
+        "term", "race_desc", "first_gen", "students", "persisted_year_one", "persisted_year_two",
+        (F.col("persisted_year_one") / F.col("students")).alias("rate_year_one"),
+        (F.col("persisted_year_two") / F.col("students")).alias("rate_year_two"),
+    )
+
+
+# ACT composite bands: lower bound of each band and its label.
+ACT_BANDS = [(1, "1-17"), (18, "18-20"), (21, "21-23"), (24, "24-26"), (27, "27-29"), (30, "30-36")]
+
+
+def act_band(score: F.Column) -> F.Column:
+    band = F.when(score.isNull(), F.lit("none"))
+    for (low, label), (high, _) in zip(ACT_BANDS, ACT_BANDS[1:] + [(10**9, "")]):
+        band = band.when((score >= low) & (score < high), F.lit(label))
+    return band.otherwise(F.lit("out_of_range"))
+
+
+def gpa_by_act_band(score_gpa: DataFrame) -> DataFrame:
+    """High-school and first-year college GPA by ACT composite band."""
+    return score_gpa.groupBy(act_band(F.col("act_score")).alias("act_band")).agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count("hs_gpa").alias("with_hs_gpa"),
+        F.avg("hs_gpa").alias("mean_hs_gpa"),
+        F.count("year_one_cum_gpa").alias("with_college_gpa"),
+        F.avg("year_one_cum_gpa").alias("mean_year_one_gpa"),
+    )
