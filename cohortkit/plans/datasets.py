@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_CONFIG, CohortConfig
+from cohortkit.operators.skew import salted_left_join
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans import features
 
@@ -97,10 +98,12 @@ def base_dataset(
         cohort.join(index, "student_id", "left")
         .join(people, "student_id", "left")
         .join(math, "student_id", "left")
-        .join(schools, "student_id", "left")
-        .join(apps, ["term", "student_id"], "left")
-        .join(homes, "student_id", "left")
-        .join(status, ["term", "student_id"], "left")
+    )
+    rows = salted_left_join(rows, schools, "student_id")
+    rows = rows.join(apps, ["term", "student_id"], "left")
+    rows = salted_left_join(rows, homes, "student_id")
+    rows = (
+        rows.join(status, ["term", "student_id"], "left")
         .join(gpas, ["term", "student_id"], "left")
     )
     return rows.select(

@@ -18,6 +18,7 @@ from cohortkit.functions.periods import shift_term
 from cohortkit.operators.asof import asof_join
 from cohortkit.operators.latest import desc_nulls_first_date, first_per_group
 from cohortkit.operators.lookup import code_lookup, decode
+from cohortkit.operators.skew import salted_left_join
 
 # ---------------------------------------------------------------- test scores
 
@@ -205,7 +206,7 @@ def home_location(
     cfg: CohortConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     decoded = decode_home(latest_apps, code_values, cfg)
-    return decoded.join(home_addresses(addresses, cfg), "student_id", "left").select(
+    return salted_left_join(decoded, home_addresses(addresses, cfg), "student_id").select(
         "term",
         "student_id",
         "appl_no",
