@@ -163,3 +163,10 @@ def test_cross_validation_holdout_rows_never_train_their_fold(spark):
     )["m/cv03"]
     assert run.fits["m/cv03"].estimate == pytest.approx(fold3.estimate, abs=1e-9)
     assert run.fold_metrics.count() == 10
+
+
+def test_outcome_label_treats_missing_status_as_l(spark):
+    df = spark.createDataFrame([("Retained",), ("Graduated",), ("Did not retain",), (None,)], "s string")
+    outcome, label = outcomes.outcome_label(F.col("s"))
+    got = [tuple(r) for r in df.select(outcome, label).collect()]
+    assert got == [("S", 1.0), ("S", 1.0), ("L", 0.0), ("L", 0.0)]
