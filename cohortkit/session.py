@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; raises when none is configured.
+
+    The configured ``spark.checkpoint.dir`` is preferred over the
+    application's checkpoint folder (which Spark suffixes with an application
+    id), so job state kept there outlives one application.
+    """
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job output"
@@ -29,9 +34,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
 
 
+STATE_LAYOUT = "v1"
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for ``job`` whose contents persist across runs."""
-    return f"{shared_dir(spark)}/cohortkit/{job}"
+    """A stable folder for ``job`` whose contents persist across runs.  The
+    layout tag changes whenever a job's stored plan or state format does, so
+    a new version never resumes from an incompatible checkpoint."""
+    return f"{shared_dir(spark)}/cohortkit/{job}/{STATE_LAYOUT}"
 
 
 RECOMMENDED_CONF: dict[str, str] = {
