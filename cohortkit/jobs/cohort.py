@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_CONFIG
 from cohortkit.plans import cohort as plan
+from cohortkit.session import run_dir
 from cohortkit.sources.parquet import Tables
 
 
@@ -24,9 +25,13 @@ def facts_from(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def enrolled_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Terms in which each student held a qualifying undergraduate registration."""
+    """Terms in which each student held a qualifying undergraduate registration,
+    read with the declared schema and written as a table under the shared
+    folder; returns the written table."""
     t = Tables(spark, root)
-    return plan.enrolled_terms(t.registrations, t.code_values, DEFAULT_CONFIG)
+    out = f"{run_dir(spark, 'enrolled_terms')}/enrolled_terms.parquet"
+    plan.enrolled_terms(t.registrations, t.code_values, DEFAULT_CONFIG).write.mode("error").parquet(out)
+    return spark.read.schema("term string, student_id bigint").parquet(out)
 
 
 def asof_student_record(spark: SparkSession, root: str) -> DataFrame:
