@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_CONFIG
 from cohortkit.plans import cohort as plan
-from cohortkit.session import run_dir
+from cohortkit.session import reuse_point, run_dir
 from cohortkit.sources.parquet import Tables
 
 
@@ -19,8 +19,19 @@ def cohort_from(t: Tables) -> tuple[DataFrame, DataFrame]:
     return roster, plan.entry_cohort(roster, DEFAULT_CONFIG)
 
 
+def stored_cohort(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Roster and entry cohort, each computed once and checkpointed.
+
+    Jobs that read the roster or the cohort several times (horizon facts, GPA
+    horizons, every feature join of the cohort table) then scan registrations
+    and student records once instead of once per use.
+    """
+    roster = reuse_point(roster_from(t))
+    return roster, reuse_point(plan.entry_cohort(roster, DEFAULT_CONFIG))
+
+
 def facts_from(t: Tables) -> tuple[DataFrame, DataFrame]:
-    roster, cohort = cohort_from(t)
+    roster, cohort = stored_cohort(t)
     return cohort, plan.horizon_facts(cohort, roster, t.credentials)
 
 

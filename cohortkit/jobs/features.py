@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_CONFIG
-from cohortkit.jobs.cohort import cohort_from
+from cohortkit.jobs.cohort import cohort_from, stored_cohort
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans import datasets
 from cohortkit.plans import features as plan
@@ -86,7 +86,7 @@ def lifetime_gpa(spark: SparkSession, root: str) -> DataFrame:
 def cohort_multiplicity(spark: SparkSession, root: str) -> DataFrame:
     """Cohort rows per entry term and how many feature joins would multiply."""
     t = Tables(spark, root)
-    _, cohort = cohort_from(t)
+    _, cohort = stored_cohort(t)
     apps = plan.latest_application(cohort, t.applications)
     return plan.cohort_multiplicity(cohort, t.school_records, apps)
 
@@ -94,7 +94,7 @@ def cohort_multiplicity(spark: SparkSession, root: str) -> DataFrame:
 def score_gpa_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Freshman cohort with best ACT scores, latest high-school GPA and college GPAs."""
     t = Tables(spark, root)
-    _, cohort = cohort_from(t)
+    _, cohort = stored_cohort(t)
     return datasets.score_gpa_dataset(
         cohort, t.test_scores, t.school_records, t.term_grades, DEFAULT_CONFIG
     )
@@ -103,7 +103,7 @@ def score_gpa_dataset(spark: SparkSession, root: str) -> DataFrame:
 def base_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The 25-column cohort table behind the persistence models."""
     t = Tables(spark, root)
-    roster, cohort = cohort_from(t)
+    roster, cohort = stored_cohort(t)
     return datasets.base_dataset(
         roster,
         cohort,
@@ -124,7 +124,7 @@ def base_dataset(spark: SparkSession, root: str) -> DataFrame:
 def retention_by_demographic(spark: SparkSession, root: str) -> DataFrame:
     """Persistence rates by entry fall, race category and first-generation flag."""
     t = Tables(spark, root)
-    roster, cohort = cohort_from(t)
+    roster, cohort = stored_cohort(t)
     status = cohort_plan.retention_status(cohort_plan.horizon_facts(cohort, roster, t.credentials))
     people = plan.person_demographics(t.persons, t.code_values, t.student_attributes)
     return datasets.retention_by_demographic(status, people)

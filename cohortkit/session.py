@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,3 +55,17 @@ RECOMMENDED_CONF: dict[str, str] = {
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+
+
+def reuse_point(df: DataFrame) -> DataFrame:
+    """``df`` materialized once for a plan that reads it several times.
+
+    The rows are checkpointed (eagerly) to the configured shared folder, so
+    every later use scans the checkpoint instead of the source tables, and a
+    lost executor recomputes from the checkpoint rather than from the scans.
+    Without a configured folder the lineage is kept: the same rows, recomputed
+    at each use.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint()
