@@ -286,6 +286,13 @@ def holdout_summary(run: ModelRun, n_models: int) -> DataFrame:
     )
 
 
+def term_names(fit: LogisticFit, spec: ModelSpec) -> list[str]:
+    """The fit's terms under the model's predictor names; fits run on the
+    shared design columns x1..xk, in the spec's predictor order."""
+    generic = {f"x{j + 1}": name for j, name in enumerate(spec.features)}
+    return [generic.get(t, t) for t in fit.terms]
+
+
 def model_report(run: ModelRun, frame: DataFrame) -> DataFrame:
     """One row per model: cross-validated means, holdout metrics and the
     final fit's coefficients."""
@@ -314,7 +321,7 @@ def model_report(run: ModelRun, frame: DataFrame) -> DataFrame:
                 s.name,
                 list(s.features),
                 s.preprocessing,
-                run.fits[f"{s.name}/final"].terms,
+                term_names(run.fits[f"{s.name}/final"], s),
                 run.fits[f"{s.name}/final"].estimate,
                 run.fits[f"{s.name}/final"].std_error,
                 run.fits[f"{s.name}/final"].converged,
