@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_CONFIG
 from cohortkit.jobs.cohort import cohort_from
-from cohortkit.plans.refresh import refresh_partitions
+from cohortkit.plans.refresh import read_refreshed, refresh_partitions
 from cohortkit.session import job_dir
 from cohortkit.sources.parquet import Tables, table_path
 from cohortkit.streaming.enrolled import EnrolledTermsStream
@@ -30,7 +30,7 @@ def roster_refresh(spark: SparkSession, root: str) -> DataFrame:
     cohort = cohort.checkpoint()
     refresh_partitions(spark, roster, f"{base}/roster", ROSTER_SCHEMA)
     refresh_partitions(spark, cohort, f"{base}/entry_cohort", COHORT_SCHEMA)
-    stored = spark.read.schema(ROSTER_SCHEMA).parquet(f"{base}/roster")
+    stored = read_refreshed(spark, f"{base}/roster", ROSTER_SCHEMA)
     return stored.select("term", "student_id", "student_type", "first_term_flag")
 
 

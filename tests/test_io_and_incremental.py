@@ -2,12 +2,13 @@
 roster refresh, on rows built by the tests (all made up)."""
 
 import os
+import pathlib
 
 import pytest
 
 from cohortkit.plans import cohort as cohort_plan
 from cohortkit.plans.quality import clean_names
-from cohortkit.plans.refresh import refresh_partitions
+from cohortkit.plans.refresh import read_refreshed, refresh_partitions
 from cohortkit.sources import csv as csv_io
 from cohortkit.sources.checks import SourceSchemaError, require_declared_schemas, schema_rows
 from cohortkit.sources.landing import ParquetSource, land_tables
@@ -72,7 +73,7 @@ def test_stream_survives_restart_with_late_and_repeated_rows(spark, scratch):
     assert result.count() == 4
 
 
-def test_refresh_rewrites_only_changed_falls_and_drops_stale_rows(spark, scratch):
+def test_refresh_writes_only_changed_falls_and_never_deletes(spark, scratch):
     schema = "student_id bigint, student_type string, first_term_flag string, term string"
     path = os.path.join(scratch, "roster")
     first = spark.createDataFrame([("201540", 1, "F", "Y"), ("201640", 1, "C", "N")],
@@ -82,5 +83,14 @@ def test_refresh_rewrites_only_changed_falls_and_drops_stale_rows(spark, scratch
     second = spark.createDataFrame([("201540", 1, "F", "Y"), ("201640", 2, "F", "Y")],
                                    "term string, student_id bigint, student_type string, first_term_flag string")
     assert refresh_partitions(spark, second, path, schema) == ["201640"]
-    stored = spark.read.schema(schema).parquet(path).select("term", "student_id", "student_type", "first_term_flag")
+    stored = read_refreshed(spark, path, schema).select("term", "student_id", "student_type", "first_term_flag")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, second.collect()))
+    files_before = sorted(str(p) for p in pathlib.Path(path).rglob("*.parquet"))
+    third = second.filter("term = '201540'")
+    assert refresh_partitions(spark, third, path, schema) == ["201640"]
+    stored = read_refreshed(spark, path, schema).select("term", "student_id", "student_type", "first_term_flag")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, third.collect()))
+    assert set(files_before) <= {str(p) for p in pathlib.Path(path).rglob("*.parquet")}
+    assert refresh_partitions(spark, second, path, schema) == ["201640"]
+    stored = read_refreshed(spark, path, schema).select("term", "student_id", "student_type", "first_term_flag")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, second.collect()))
