@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SALTS = 64
@@ -32,6 +33,17 @@ def hot_keys(right: DataFrame, key: str, hot_rows: int, max_hot_keys: int = MAX_
     )
 
 
+def deal(rows: DataFrame, salts: int) -> DataFrame:
+    """Adds ``_salt``, dealing the rows of each partition round-robin over
+    ``salts`` buckets (exact copies spread too).  Each partition is sorted on
+    its orderable columns first, so a recomputed task, whose shuffled input
+    may arrive in another order, deals every row to the same bucket again."""
+    orderable = [f.name for f in rows.schema.fields if not isinstance(f.dataType, MapType)]
+    return rows.sortWithinPartitions(*orderable).withColumn(
+        "_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+    )
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,9 +59,7 @@ def salted_left_join(
     flags = F.broadcast(left.sparkSession.createDataFrame(hot_list, hot.schema))
     tagged_right = right.join(flags, key, "left")
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    hot_right = tagged_right.filter(is_hot).withColumn(
-        "_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts))
-    ).drop("_hot")
+    hot_right = deal(tagged_right.filter(is_hot).drop("_hot"), salts)
     cold_right = tagged_right.filter(~is_hot).drop("_hot")
     tagged_left = left.join(flags, key, "left")
     hot_left = tagged_left.filter(is_hot).drop("_hot").withColumn(
