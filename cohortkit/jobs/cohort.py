@@ -22,9 +22,11 @@ def cohort_from(t: Tables) -> tuple[DataFrame, DataFrame]:
 def stored_cohort(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Roster and entry cohort, each computed once and checkpointed.
 
-    Jobs that read the roster or the cohort several times (horizon facts, GPA
-    horizons, every feature join of the cohort table) then scan registrations
-    and student records once instead of once per use.
+    For jobs where the roster or the cohort feeds many branches (horizon
+    facts, GPA horizons, every feature join of the cohort table, the model
+    frames): the long lineage from registrations is cut, so a lost executor
+    recomputes from the checkpoint, and no branch depends on exchange reuse
+    to avoid a second scan of registrations.
     """
     roster = reuse_point(roster_from(t))
     return roster, reuse_point(plan.entry_cohort(roster, DEFAULT_CONFIG))
