@@ -13,7 +13,6 @@ so each fold learns them from its own training rows only.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,13 +67,6 @@ def fold_ids(cfg: CohortConfig) -> list[str]:
     return [f"cv{k:02d}" for k in range(1, cfg.folds + 1)]
 
 
-def _map(pairs: dict[str, float | int | None], value_type: str) -> Column:
-    items = [(F.lit(k), F.lit(v).cast(value_type)) for k, v in pairs.items()]
-    if not items:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.create_map(*chain.from_iterable(items))
-
-
 def _generic(spec: ModelSpec, k: int) -> list[Column]:
     """The spec's predictors as x1..xk; a model with fewer predictors is padded
     with zeros, which its fits ignore."""
@@ -170,26 +162,52 @@ def learn_preprocessing(design: DataFrame, specs: list[ModelSpec], n_fits: int)
     return params
 
 
-def apply_boxcox(df: DataFrame, params: dict, cols: list[str]) -> DataFrame:
+def parameter_table(spark, params: dict, cols: list[str], with_moments: bool = True) -> DataFrame | None:
+    """Per-fit preprocessing parameters as a small table: ``_pfit`` and, per
+    column, ``_t_<c>`` (Box-Cox tenths), ``_m_<c>`` and ``_s_<c>`` (mean and
+    deviation), NULL where a fit has none.  Passing them as data keeps the
+    generated code small and the same from one run to the next.  None when no
+    fit has any parameter."""
+    kinds = [("tenths", "_t", "int")] + ([("mean", "_m", "double"), ("sd", "_s", "double")] if with_moments else [])
+    fields = [(kind, f"{prefix}_{c}", typ, c) for kind, prefix, typ in kinds for c in cols if params[kind][c]]
+    if not fields:
+        return None
+    fits = sorted({fid for kind, _, _, c in fields for fid in params[kind][c]})
+
+    def value(v, typ: str):
+        return None if v is None else (int(v) if typ == "int" else float(v))
+
+    rows = [(fid, *[value(params[kind][c].get(fid), typ) for kind, _, typ, c in fields]) for fid in fits]
+    schema = ", ".join(["_pfit string"] + [f"{name} {typ}" for _, name, typ, _ in fields])
+    return spark.createDataFrame(rows, schema)
+
+
+def _apply(df: DataFrame, params: dict, cols: list[str], with_moments: bool) -> DataFrame:
+    table = parameter_table(df.sparkSession, params, cols, with_moments)
+    if table is None:
+        return df
+    # One row per fit (models x folds), a size fixed by the caller.
+    staged = df.join(F.broadcast(table), df["fit"] == table["_pfit"], "left")
     for c in cols:
-        table = params["tenths"][c]
-        if table:
-            tenths = F.element_at(_map(table, "int"), F.col("fit"))
-            df = df.withColumn(c, F.when(tenths.isNotNull(), outcomes.boxcox_apply(F.col(c), tenths)).otherwise(F.col(c)))
-    return df
+        if f"_t_{c}" in table.columns:
+            t = F.col(f"_t_{c}")
+            staged = staged.withColumn(c, F.when(t.isNotNull(), outcomes.boxcox_apply(F.col(c), t)).otherwise(F.col(c)))
+        if f"_m_{c}" in table.columns:
+            mean, sd = F.col(f"_m_{c}"), F.col(f"_s_{c}")
+            staged = staged.withColumn(
+                c, F.when(mean.isNotNull(), outcomes.standardize_apply(F.col(c), mean, sd)).otherwise(F.col(c))
+            )
+    return staged.drop(*table.columns)
+
+
+def apply_boxcox(df: DataFrame, params: dict, cols: list[str]) -> DataFrame:
+    """Each row's fit's Box-Cox exponents applied to ``cols``."""
+    return _apply(df, params, cols, with_moments=False)
 
 
 def apply_preprocessing(df: DataFrame, params: dict, cols: list[str]) -> DataFrame:
-    df = apply_boxcox(df, params, cols)
-    for c in cols:
-        means, sds = params["mean"][c], params["sd"][c]
-        if means:
-            mean = F.element_at(_map(means, "double"), F.col("fit"))
-            sd = F.element_at(_map(sds, "double"), F.col("fit"))
-            df = df.withColumn(
-                c, F.when(mean.isNotNull(), outcomes.standardize_apply(F.col(c), mean, sd)).otherwise(F.col(c))
-            )
-    return df
+    """Each row's fit's Box-Cox exponents, then its centering and scaling."""
+    return _apply(df, params, cols, with_moments=True)
 
 
 def evaluate_models(frame: DataFrame, specs: list[ModelSpec], cfg: CohortConfig = DEFAULT_CONFIG) -> ModelRun:
