@@ -1,6 +1,7 @@
 """Logistic fits, AUC, metrics, Box-Cox and folds on hand-built rows (made up
 for the tests), and the batched fitter against Spark's GLM."""
 
+import math
 import os
 import random
 
@@ -170,3 +171,27 @@ def test_outcome_label_treats_missing_status_as_l(spark):
     outcome, label = outcomes.outcome_label(F.col("s"))
     got = [tuple(r) for r in df.select(outcome, label).collect()]
     assert got == [("S", 1.0), ("S", 1.0), ("L", 0.0), ("L", 0.0)]
+
+
+def test_parameter_table_has_one_row_per_fit_and_nulls_where_absent(spark):
+    from cohortkit.plans.models import apply_preprocessing, parameter_table
+
+    cols = ["x1", "x2"]
+    empty = {"tenths": {c: {} for c in cols}, "mean": {c: {} for c in cols}, "sd": {c: {} for c in cols}}
+    assert parameter_table(spark, empty, cols) is None
+    params = {
+        "tenths": {"x1": {"a/cv01": 0, "a/final": 5}, "x2": {}},
+        "mean": {"x1": {"a/final": 1.0}, "x2": {}},
+        "sd": {"x1": {"a/final": 2.0}, "x2": {}},
+    }
+    table = {r["_pfit"]: r for r in parameter_table(spark, params, cols).collect()}
+    assert set(table) == {"a/cv01", "a/final"}
+    assert table["a/cv01"]["_t_x1"] == 0 and table["a/cv01"]["_m_x1"] is None
+    rows = spark.createDataFrame(
+        [("a/cv01", 4.0, 1.0), ("a/final", 4.0, 1.0), ("b/final", 4.0, 1.0)], "fit string, x1 double, x2 double"
+    )
+    out = {r["fit"]: r for r in apply_preprocessing(rows, params, cols).collect()}
+    assert out["a/cv01"]["x1"] == pytest.approx(math.log(4.0))
+    assert out["a/final"]["x1"] == pytest.approx(((4.0 ** 0.5 - 1) / 0.5 - 1.0) / 2.0)
+    assert out["b/final"]["x1"] == 4.0
+    assert all(r["x2"] == 1.0 for r in out.values())
