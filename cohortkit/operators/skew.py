@@ -8,7 +8,8 @@ the key's work spreads over ``salts`` tasks.  A hot key always has matches,
 so its part is an inner join and every (left, right) pair appears exactly
 once; the other keys take the plain left join.  The hot keys are found by one
 count per key (partially aggregated on the map side), and at most
-``max_hot_keys`` of them are broadcast.
+``max_hot_keys`` of them are broadcast; any further hot key takes the plain
+left join, which gives the same rows, only without the split.
 """
 
 from __future__ import annotations

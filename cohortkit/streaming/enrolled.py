@@ -36,7 +36,9 @@ class EnrolledTermsStream:
     source: str  # registrations file or landing folder
     table: str  # output table folder
     checkpoint: str  # offsets, state and commit log
-    max_files: int = 1
+    # Files per micro-batch: enough to keep batches large on a busy landing
+    # folder, bounded so one batch never takes the whole backlog.
+    max_files: int = 1000
 
     def start(
         self,

@@ -62,7 +62,7 @@ def test_stream_survives_restart_with_late_and_repeated_rows(spark, scratch):
         [reg(3, "201140"), reg(1, "201540")],  # made-up late rows for an old term
     ]
     code_values = codes(spark)
-    stream = EnrolledTermsStream(landing, os.path.join(scratch, "table"), os.path.join(scratch, "cp"))
+    stream = EnrolledTermsStream(landing, os.path.join(scratch, "table"), os.path.join(scratch, "cp"), max_files=1)
     seen = []
     for i, rows in enumerate(batches):
         table(spark, "registrations", rows).write.parquet(os.path.join(landing, f"part-{i}"))
