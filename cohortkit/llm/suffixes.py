@@ -80,22 +80,25 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return text, starts[first], n, anchors[first], hashes[anchors[first]].view(np.int64)
 
 
+def _row_type(rows: DataFrame, column: str) -> str:
+    return rows.schema[column].dataType.simpleString()
+
+
 def _stretch_rows(docs: DataFrame, length: int) -> DataFrame:
-    names = ["row", "start", "n", "left", "gram", "h1", "h2"]
+    names = ["row", "start", "n", "left", "gram", "hash"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = np.asarray(batch.column(0))
             data, offsets = flat_text(batch.column(1))
             for i, j in runs(offsets):
                 own, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
                 text, start, n, anchor, gram = stretches(own, at, length)
-                ends = start + n + length - 1
-                h1, h2 = (hash_spans(own, start, ends, seed).view(np.int64) for seed in (1, 2))
-                columns = [row[i:j][text], start - at[text], n, anchor - start, gram, h1, h2]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+                whole = hash_spans(own, start, start + n + length - 1).view(np.int64)
+                columns = [pa.array(c, pa.int64()) for c in (start - at[text], n, anchor - start, gram, whole)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(i + text)), *columns], names=names)
 
-    return docs.select("_row", "_text").mapInArrow(find, ", ".join(f"{n} long" for n in names))
+    longs = ", ".join(f"{n} long" for n in names[1:])
+    return docs.select("_row", "_text").mapInArrow(find, f"row {_row_type(docs, '_row')}, {longs}")
 
 
 class SuffixOrder:
@@ -196,11 +199,11 @@ def repeated_windows(
     return found
 
 
-def _ranges(row: np.ndarray, start: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+def _ranges(row: pa.Array, start: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     """Runs of repeated windows as (row, start, n)."""
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (i, a), (_, b) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-    return pa.RecordBatch.from_pydict({"row": row[i], "start": start[i] + a, "n": b - a})
+    return pa.RecordBatch.from_pydict({"row": row.take(pa.array(i)), "start": start[i] + a, "n": b - a})
 
 
 def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -211,7 +214,8 @@ def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def solved(table: pa.Table) -> pa.RecordBatch:
-            row, start, n, left, gram = (table.column(c).to_numpy() for c in ("row", "start", "n", "left", "gram"))
+            row = table.column("row").combine_chunks()
+            start, n, left, gram = (table.column(c).to_numpy() for c in ("start", "n", "left", "gram"))
             raw = table.column("bytes").combine_chunks().cast(pa.large_binary())
             offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
             data = np.frombuffer(raw.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
@@ -230,7 +234,7 @@ def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
             yield solved(pa.Table.from_batches(held))
 
     dealt = texts.repartition("gram").sortWithinPartitions("gram")
-    return dealt.mapInArrow(compare, "row long, start long, n long")
+    return dealt.mapInArrow(compare, f"row {_row_type(texts, 'row')}, start long, n long")
 
 
 def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -243,13 +247,15 @@ def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
             flat = np.frombuffer(data.buffers()[2], np.uint8)
             i = np.repeat(np.arange(len(n)), n)
             w = np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
-            h = [hash_spans(flat, offsets[i] + w, offsets[i] + w + length, seed).view(np.int64) for seed in (1, 2)]
-            row, start = np.asarray(batch.column("row"))[i], np.asarray(batch.column("start"))[i] + w
-            yield pa.RecordBatch.from_pydict({"row": row, "start": start, "h1": h[0], "h2": h[1]})
+            row, start = batch.column("row").take(pa.array(i)), np.asarray(batch.column("start"))[i] + w
+            gram = np.asarray(batch.column("gram"))[i]
+            whole = hash_spans(flat, offsets[i] + w, offsets[i] + w + length).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"row": row, "start": start, "gram": gram, "hash": whole})
 
-    every = stored(texts.mapInArrow(windows, "row long, start long, h1 long, h2 long"), "windows")
-    twice = every.groupBy("h1", "h2").count().where("count > 1").drop("count")
-    return every.join(twice, ["h1", "h2"]).select("row", "start", F.lit(1).cast("long").alias("n"))
+    kinds = f"row {_row_type(texts, 'row')}, start long, gram long, hash long"
+    every = stored(texts.mapInArrow(windows, kinds), "windows")
+    twice = every.groupBy("gram", "hash").count().where("count > 1").drop("count")
+    return every.join(twice, ["gram", "hash"]).select("row", "start", F.lit(1).cast("long").alias("n"))
 
 
 def _with_bytes(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -265,12 +271,12 @@ def repeated_ranges(docs: DataFrame, length: int, sorted_most: int = SORTED) ->
     """``row, start, n``: runs of starts of ``length``-byte strings that start
     elsewhere too, in texts (_row, _text)."""
     found = stored(_stretch_rows(docs, length), "stretches")
-    kinds = found.groupBy("gram", "h1", "h2").agg(
+    kinds = found.groupBy("gram", "hash").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "n", "left")).alias("s")
     )
     kinds = stored(kinds, "stretches")
-    copied = kinds.where("copies > 1").select("gram", "h1", "h2")
-    whole = found.join(copied, ["gram", "h1", "h2"]).select("row", "start", "n")
+    copied = kinds.where("copies > 1").select("gram", "hash")
+    whole = found.join(copied, ["gram", "hash"]).select("row", "start", "n")
     shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
     shared = shared.where("kinds > 1 and least = 1").select("gram", (F.col("kinds") > sorted_most).alias("hot"))
     texts = stored(_with_bytes(docs, kinds.join(shared, "gram").select("s.*", "gram", "hot"), length), "stretches")
@@ -279,7 +285,9 @@ def repeated_ranges(docs: DataFrame, length: int, sorted_most: int = SORTED) ->
     )
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", sorted_most: int = SORTED) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", sorted_most: int = SORTED
+) -> DataFrame:
     """All rows and columns of ``docs`` with ``_kept`` (BINARY: the bytes that
     stay, end to end), ``_n_bytes`` and ``_removed``, the maximal removed runs
     as (start, end).
@@ -288,19 +296,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", s
     than ``length`` stay whole.  Strings are judged on the texts as given and
     never cross from one to the next.
     """
-    docs = plain(docs).withColumn("_text", F.coalesce(text, F.lit(""))).withColumn("_row", F.monotonically_increasing_id())
-    docs = stored(docs, "texts")
-    ranges = repeated_ranges(docs.select("_row", "_text"), length, sorted_most)
+    docs = plain(docs)
+    # Rows alike in key and text have the same repeats and need no telling apart.
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("_row")
+    ranges = repeated_ranges(docs.select(row, F.coalesce(text, F.lit("")).alias("_text")), length, sorted_most)
     listed = ranges.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "n")).alias("_found"))
-    joined = docs.join(listed, "_row", "left").drop("_row")
-    columns = [c for c in docs.columns if c not in ("_text", "_row")]
+    joined = docs.withColumn("_row", row).join(listed, "_row", "left").drop("_row")
     added = T.StructType.fromDDL("_kept binary, _n_bytes long, _removed array<struct<start: long, end: long>>")
-    schema = T.StructType([*docs.select(*columns).schema, *added])
+    schema = T.StructType([*docs.schema, *added])
+    at = docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed = [], [], []
-            for raw, found in zip(batch.column("_text").cast(pa.binary()), batch.column("_found")):
+            for raw, found in zip(batch.column(at).fill_null("").cast(pa.binary()), batch.column("_found")):
                 raw, spans = raw.as_py(), []
                 for s in sorted((f["start"], f["start"] + f["n"] + length - 1) for f in found.as_py() or ()):
                     if spans and s[0] <= spans[-1][1]:
@@ -313,6 +322,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", s
                 removed.append([{"start": a, "end": b} for a, b in spans])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             new = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], *new], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=schema.names)
 
     return joined.mapInArrow(remove, schema)
