@@ -42,6 +42,9 @@ class CohortConfig:
     attribute_entity: str = "PERSON"
     first_gen_attribute: str = "FIRST_GEN_STUDENT"
     attribute_seq: int = 1
+    # Year-two GPA of the analysis datasets: over all grade rows, or with
+    # ``year_two_gpa`` over those before the second fall.
+    year_two_gpa: str = "lifetime_gpa"
     # Modeling: cohort years kept, and the holdout year.
     model_first_year: int = 2012
     model_last_year: int = 2018

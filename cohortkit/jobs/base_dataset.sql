@@ -143,7 +143,8 @@ gpas AS (
                 END AS lifetime_gpa
     FROM cohort c
 )
-SELECT c.term AS term_code, c.student_id, d.birth_dt, d.gender, d.race_desc, d.first_gen,
+SELECT c.term AS term_code, c.student_id, d.birth_dt, d.gender,
+       CASE WHEN d.student_id IS NULL THEN 'Unknown' ELSE d.race_desc END AS race_desc, f.first_gen,
        i.index_score, i.act_score, sc.act_math, i.hs_gpa,
        h.class_rank AS hs_class_rank, h.class_size AS hs_class_size, h.percentile AS hs_percentile,
        k.v.d AS hs_name, k.v.c AS hs_city, k.v.s AS hs_state, k.v.z AS hs_zip,
@@ -163,6 +164,7 @@ FROM cohort c
 LEFT JOIN (SELECT DISTINCT student_id, index_score, act_score, hs_gpa FROM admission_index) i
        ON i.student_id = c.student_id
 LEFT JOIN demographics d ON d.student_id = c.student_id
+LEFT JOIN first_gen f ON f.student_id = c.student_id
 LEFT JOIN scores sc ON sc.student_id = c.student_id
 LEFT JOIN school_records h ON h.student_id = c.student_id
 LEFT JOIN schools k ON k.code = h.school_code

@@ -126,7 +126,7 @@ def retention_by_demographic(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     roster, cohort = stored_cohort(t)
     status = cohort_plan.retention_status(cohort_plan.horizon_facts(cohort, roster, t.credentials))
-    people = plan.person_demographics(t.persons, t.code_values, t.student_attributes)
+    people = datasets.cohort_demographics(cohort, t.persons, t.code_values, t.student_attributes)
     return datasets.retention_by_demographic(status, people)
 
 

@@ -24,15 +24,14 @@ def outcome_rows(t: Tables) -> DataFrame:
     return outcomes.outcome_frame(cohort_plan.retention_status(facts), t.admission_index, DEFAULT_CONFIG)
 
 
-def prepared_frame(t: Tables) -> DataFrame:
-    """Outcome rows with split and training folds, checkpointed to the shared
+def prepared_frame(t: Tables, folds: bool = False) -> DataFrame:
+    """Outcome rows with split and, if asked for, training folds, checkpointed to the shared
     folder so repeated passes read it instead of recomputing the cohort."""
     frame = outcomes.with_split(outcome_rows(t), DEFAULT_CONFIG)
-    train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
-    test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    frame = train.unionByName(test)
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(parallelism, "student_id").checkpoint()
+    if folds:
+        train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
+        frame = train.unionByName(frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int")))
+    return frame.repartition("student_id").checkpoint()
 
 
 def outcome_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +61,8 @@ def _train_lambdas(frame: DataFrame) -> DataFrame:
 def boxcox_lambda(spark: SparkSession, root: str) -> DataFrame:
     """Box-Cox exponent of each admission measure, from training rows."""
     frame = outcomes.with_split(outcome_rows(Tables(spark, root)), DEFAULT_CONFIG)
-    return _train_lambdas(frame).select("column_name", "lambda")
+    names = spark.createDataFrame([(c,) for c in outcomes.MEASURES], "column_name string")
+    return names.join(_train_lambdas(frame), "column_name", "left").select("column_name", "lambda")
 
 
 def boxcox_transform(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
         "student_id",
         "split",
         *[
-            outcomes.standardize_apply(F.col(c), F.lit(stats[c][0]).cast("double"), F.lit(stats[c][1]).cast("double")).alias(c)
+            outcomes.standardize_apply(F.col(c), *[F.lit(m).cast("double") for m in stats.get(c, (None, None))]).alias(c)
             for c in outcomes.MEASURES
         ],
     )
@@ -99,9 +99,16 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- index-score fit
 
 
+class FitError(RuntimeError):
+    pass
+
+
 def _index_fit(frame: DataFrame) -> LogisticFit:
     train = frame.filter(F.col("split") == "train").withColumn("fit", F.lit("index"))
-    return fit_logistic(train, "fit", ["index"], ["index_score"])["index"]
+    fit = fit_logistic(train, "fit", ["index"], ["index_score"])["index"]
+    if fit.rows and not fit.converged:
+        raise FitError("persistence on the index score has no finite, unique estimates")
+    return fit
 
 
 def _coefficients(spark: SparkSession, fit: LogisticFit) -> DataFrame:
@@ -208,15 +215,17 @@ def _cross_validation(frame: DataFrame):
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Ten-fold cross-validation of the index fit: per-fold metrics and fold-0 means."""
-    frame = prepared_frame(Tables(spark, root))
+    frame = prepared_frame(Tables(spark, root), folds=True)
     _, summary = _cross_validation(frame)
-    return summary.select("fold", F.col("rows").cast("long"), "auc", "sensitivity", "specificity")
+    folds = spark.range(DEFAULT_CONFIG.folds + 1).select(F.col("id").cast("int").alias("fold"))
+    rows = F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    return folds.join(summary, "fold", "left").select("fold", rows, "auc", "sensitivity", "specificity")
 
 
 def index_model_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The index model end to end in one row; writes the fitted coefficients
     and the per-fold metrics under the shared folder."""
-    frame = prepared_frame(Tables(spark, root))
+    frame = prepared_frame(Tables(spark, root), folds=True)
     run, summary = _cross_validation(frame)
     out = run_dir(spark, "index_model_holdout")
     final = run.fits[f"{INDEX_MODEL.name}/final"]

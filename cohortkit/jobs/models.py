@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohortkit.config import DEFAULT_CONFIG
 from cohortkit.jobs.features import base_dataset
 from cohortkit.plans import models as plan
-from cohortkit.plans import outcomes
+from cohortkit.plans import evaluation, outcomes
+from cohortkit.operators.running import running_totals
+from cohortkit.session import run_dir
 
 SPECS = {s.name: s for s in plan.PERSISTENCE_MODELS}
 
@@ -19,14 +21,17 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_model_frame(spark: SparkSession, root: str) -> DataFrame:
+    return prepared(model_frame(spark, root))
+
+
+def prepared(frame: DataFrame) -> DataFrame:
     """Model rows with split and folds, checkpointed to the shared folder so
     each Newton step scans the checkpoint instead of rebuilding the cohort."""
-    frame = outcomes.with_split(model_frame(spark, root), DEFAULT_CONFIG)
+    frame = outcomes.with_split(frame, DEFAULT_CONFIG)
     train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     frame = train.unionByName(test)
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(parallelism, "student_id").checkpoint()
+    return frame.repartition("student_id").checkpoint()
 
 
 def run_models(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
@@ -79,3 +84,124 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
         "cv_auc", "holdout_auc", "holdout_auc_directed",
         "cv_sensitivity", "cv_specificity", "holdout_sensitivity", "holdout_specificity",
     )
+
+
+def model_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients, standard errors, deviances and AIC of the six models; a
+    model without finite, unique estimates has NULLs."""
+    specs = list(SPECS.values())
+    fits, _ = plan.fit_models(prepared_model_frame(spark, root), specs, ["final"])
+    rows = []
+    for spec in specs:
+        fit = fits[f"{spec.name}/final"]
+        terms, k = plan.term_names(fit, spec), len(spec.features) + 1
+        if not fit.sound:
+            rows += [(spec.name, term, *[None] * 9) for term in terms]
+            continue
+        whole = (fit.null_deviance, fit.deviance, fit.rows - 1, fit.rows - k, fit.deviance + 2 * k)
+        each = zip(terms, fit.estimate, fit.std_error, fit.z_value, fit.p_value)
+        rows += [(spec.name, *values, *whole) for values in each]
+    return spark.createDataFrame(
+        rows,
+        "model string, term string, estimate double, std_error double, z_value double, p_value double, "
+        "null_deviance double, deviance double, df_null bigint, df_residual bigint, aic double",
+    )
+
+
+def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout ROC curve of each of the six models, from the highest fitted
+    probability down."""
+    frame, specs = prepared_model_frame(spark, root), list(SPECS.values())
+    fits, params = plan.fit_models(frame, specs, ["final"])
+    sound = [s.name for s in specs if fits[f"{s.name}/final"].sound]
+    scored = plan.score_rows(frame.filter(F.col("split") == "test"), specs, fits, params)
+    scored = scored.filter(F.col("model").isin(sound))
+    curve = evaluation.roc_curve(scored, ["model"], "p_s", "label", len(specs))
+    curve = curve.withColumn("_down", -F.col("threshold")).withColumn("_one", F.lit(1).cast("long")).checkpoint()
+    numbered = running_totals(curve, ["model"], "_down", ["_one"], len(specs))
+    return numbered.select("model", F.col("cum__one").alias("point"), "threshold", "tpr", "fpr")
+
+
+RANK_GPA = SPECS["model_rank_gpa"]
+
+
+def _stored_rank_gpa(spark: SparkSession, frame: DataFrame) -> DataFrame | None:
+    """The fitted rank-and-GPA model with its preprocessing, written to the
+    shared folder and read back: one row per coefficient.  None when it has no
+    finite, unique estimates."""
+    fits, params = plan.fit_models(frame, [RANK_GPA], ["final"])
+    name = f"{RANK_GPA.name}/final"
+    if not fits[name].sound:
+        return None
+    rows = [("(Intercept)", fits[name].estimate[0], None, None, None)]
+    for j, feature in enumerate(RANK_GPA.features):
+        learned = [params[kind][f"x{j + 1}"].get(name) for kind in ("tenths", "mean", "sd")]
+        rows.append((feature, fits[name].estimate[j + 1], *learned))
+    path = f"{run_dir(spark, 'model_rank_gpa')}/model"
+    schema = "term string, estimate double, tenths int, mean double, sd double"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def rank_gpa_probability(model: DataFrame) -> F.Column:
+    """P(S) of the stored model, from columns named as its predictors; NULL
+    where one is missing or has no transformed value."""
+    terms = {r["term"]: r for r in model.collect()}
+    eta = F.lit(terms["(Intercept)"]["estimate"])
+    for feature in RANK_GPA.features:
+        t = terms[feature]
+        x = F.when(~F.isnan(feature), F.col(feature))
+        x = outcomes.boxcox_apply(x, F.lit(t["tenths"]).cast("int"))
+        eta = eta + t["estimate"] * outcomes.standardize_apply(x, F.lit(t["mean"]), F.lit(t["sd"]))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+
+def incoming_class_scores(spark: SparkSession, root: str) -> DataFrame:
+    """P(S) of the 2019 and 2020 freshmen under the stored rank-and-GPA model."""
+    base = base_dataset(spark, root).checkpoint()
+    model = _stored_rank_gpa(spark, prepared(plan.model_frame(base, DEFAULT_CONFIG)))
+    rows = base.filter(F.col("term_code").isin("201940", "202040"))
+    rows = rows.select("term_code", "student_id", "hs_percentile", "hs_gpa").distinct()
+    p_s = F.lit(None).cast("double") if model is None else rank_gpa_probability(model)
+    return rows.withColumn("p_s", p_s).withColumnRenamed("hs_percentile", "percentile")
+
+
+def award_switch_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Awards of the 2018 class by index score and by the rank-and-GPA model,
+    by race category and first-generation flag, for award shares of 10 to 90
+    percent."""
+    base = base_dataset(spark, root).checkpoint()
+    frame = plan.model_frame(base, DEFAULT_CONFIG)
+    model = _stored_rank_gpa(spark, prepared(frame))
+    p_s = F.lit(None).cast("double") if model is None else rank_gpa_probability(model)
+    students = (
+        frame.filter(F.col("year") == str(DEFAULT_CONFIG.holdout_year))
+        .withColumn("p_s", p_s)
+        .filter(F.col("index_score").isNotNull() & ~F.isnan("index_score") & F.col("p_s").isNotNull())
+        .groupBy("student_id")
+        .agg(F.max("index_score").alias("index"), F.max("p_s").alias("model"), F.max("label").alias("label"))
+        .checkpoint()
+    )
+    n = students.count()
+    ranked = students
+    for score in ("index", "model"):
+        counts = students.groupBy(F.lit(0).alias("_g"), F.col(score)).agg(F.count(F.lit(1)).alias("_rows"))
+        totals = running_totals(counts, ["_g"], score, ["_rows"], 1)
+        ranked = ranked.join(totals.select(score, (n - F.col("cum__rows")).alias(f"_above_{score}")), score)
+    groups = base.select("student_id", "race_desc", "first_gen").distinct()
+    shares = F.explode(F.array(*[F.lit(p) for p in range(10, 100, 10)])).alias("award_pct")
+    rows = ranked.join(groups, "student_id").select("*", shares)
+    by_index = F.col("_above_index") * 100 < F.col("award_pct") * n
+    by_model = F.col("_above_model") * 100 < F.col("award_pct") * n
+
+    def counted(condition: F.Column, name: str) -> F.Column:
+        return F.count(F.when(condition, F.lit(1))).alias(name)
+
+    return rows.groupBy("award_pct", "race_desc", "first_gen").agg(
+        F.count(F.lit(1)).alias("students"),
+        counted(by_index, "awarded_index"),
+        counted(by_model, "awarded_model"),
+        counted(by_index & by_model, "awarded_both"),
+        counted(by_index & (F.col("label") == 1), "persisted_index"),
+        counted(by_model & (F.col("label") == 1), "persisted_model"),
+    )

@@ -96,11 +96,12 @@ demographics AS (
     LEFT JOIN race r ON r.student_id = p.student_id
     LEFT JOIN first_gen f ON f.student_id = p.student_id
 )
-SELECT s.term, d.race_desc, d.first_gen,
+SELECT s.term, CASE WHEN d.student_id IS NULL THEN 'Unknown' ELSE d.race_desc END AS race_desc, f.first_gen,
        CAST(COUNT(*) AS BIGINT) AS students,
        CAST(COUNT(CASE WHEN s.status_year_one IN ('Retained', 'Graduated') THEN 1 END) AS BIGINT) AS persisted_year_one,
        CAST(COUNT(CASE WHEN s.status_year_two IN ('Retained', 'Graduated') THEN 1 END) AS BIGINT) AS persisted_year_two,
        COUNT(CASE WHEN s.status_year_one IN ('Retained', 'Graduated') THEN 1 END) / COUNT(*) AS rate_year_one,
        COUNT(CASE WHEN s.status_year_two IN ('Retained', 'Graduated') THEN 1 END) / COUNT(*) AS rate_year_two
 FROM status s LEFT JOIN demographics d ON d.student_id = s.student_id
-GROUP BY s.term, d.race_desc, d.first_gen
+LEFT JOIN first_gen f ON f.student_id = s.student_id
+GROUP BY 1, 2, 3

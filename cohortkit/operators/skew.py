@@ -7,9 +7,9 @@ right side holds more than ``hot_rows`` rows, its right rows are dealt over
 the key's work spreads over ``salts`` tasks.  A hot key always has matches,
 so its part is an inner join and every (left, right) pair appears exactly
 once; the other keys take the plain left join.  The hot keys are found by one
-count per key (partially aggregated on the map side), and at most
-``max_hot_keys`` of them are broadcast; any further hot key takes the plain
-left join, which gives the same rows, only without the split.
+count per key (partially aggregated on the map side).  A key is hot from
+``hot_rows`` rows or a ten-thousandth of the table on, whichever is more, so
+there are never more than 10,000 to broadcast.
 """
 
 from __future__ import annotations
@@ -20,17 +20,17 @@ from pyspark.sql.types import MapType
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SALTS = 64
-MAX_HOT_KEYS = 10_000
+MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(right: DataFrame, key: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``right`` with at least ``hot_rows`` rows, as a small table."""
+def hot_keys(right: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys of ``right`` with very many rows, as a small table."""
+    least = max(hot_rows, right.count() / MOST_HOT_KEYS)
     return (
         right.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= hot_rows)
+        .filter(F.col("_n") >= least)
         .select(key, F.lit(True).alias("_hot"))
-        .limit(max_hot_keys)
     )
 
 

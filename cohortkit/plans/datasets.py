@@ -28,6 +28,19 @@ BASE_COLUMNS = [
 ]
 
 
+def cohort_demographics(
+    cohort: DataFrame, persons: DataFrame, code_values: DataFrame, student_attributes: DataFrame
+) -> DataFrame:
+    """Demographics per cohort student.  Without a person row the race category
+    is Unknown; the first-generation flag belongs to the student either way."""
+    people = features.person_demographics(persons, code_values, student_attributes).drop("first_gen")
+    people = people.withColumn("_person", F.lit(True))
+    flags = features.first_gen_flag(student_attributes)
+    rows = cohort.select("student_id").distinct().join(people, "student_id", "left").join(flags, "student_id", "left")
+    race = F.when(F.col("_person").isNull(), F.lit("Unknown")).otherwise(F.col("race_desc"))
+    return rows.withColumn("race_desc", race).drop("_person")
+
+
 def score_gpa_dataset(
     cohort: DataFrame,
     test_scores: DataFrame,
@@ -49,7 +62,7 @@ def score_gpa_dataset(
             "act_math",
             "hs_gpa",
             F.col("year_one_gpa").alias("year_one_cum_gpa"),
-            F.col("lifetime_gpa").alias("year_two_cum_gpa"),
+            F.col(cfg.year_two_gpa).alias("year_two_cum_gpa"),
         )
     )
 
@@ -73,7 +86,7 @@ def base_dataset(
     school, latest application and home address."""
     status = cohort_plan.retention_status(cohort_plan.horizon_facts(cohort, roster, credentials))
     gpas = features.cohort_gpas(cohort, term_grades, cfg)
-    people = features.person_demographics(persons, code_values, student_attributes)
+    people = cohort_demographics(cohort, persons, code_values, student_attributes)
     index = admission_index.distinct()
     math = features.best_test_scores(test_scores, cfg).select("student_id", "act_math")
     schools = features.school_profile(school_records, code_values).select(
@@ -94,18 +107,17 @@ def base_dataset(
     )
     homes = features.home_addresses(addresses, cfg).withColumnRenamed("home_zip", "home_zip_code")
 
+    # Tables with one row per student come first, while the cohort is narrow.
     rows = (
-        cohort.join(index, "student_id", "left")
+        cohort.join(status, ["term", "student_id"], "left")
+        .join(gpas, ["term", "student_id"], "left")
         .join(people, "student_id", "left")
         .join(math, "student_id", "left")
+        .join(index, "student_id", "left")
     )
     rows = salted_left_join(rows, schools, "student_id")
     rows = rows.join(apps, ["term", "student_id"], "left")
     rows = salted_left_join(rows, homes, "student_id")
-    rows = (
-        rows.join(status, ["term", "student_id"], "left")
-        .join(gpas, ["term", "student_id"], "left")
-    )
     return rows.select(
         F.col("term").alias("term_code"),
         "student_id", "birth_dt", "gender", "race_desc", "first_gen",
@@ -118,7 +130,7 @@ def base_dataset(
         "home_state", "home_country", "home_zip_code",
         "status_year_one", "status_year_two",
         F.col("year_one_gpa").alias("year_one_cum_gpa"),
-        F.col("lifetime_gpa").alias("year_two_cum_gpa"),
+        F.col(cfg.year_two_gpa).alias("year_two_cum_gpa"),
     )
 
 
@@ -127,8 +139,7 @@ PERSISTED = ("Retained", "Graduated")
 
 def retention_by_demographic(status: DataFrame, demographics: DataFrame) -> DataFrame:
     """Persistence one and two falls after entry, by entry fall, race category
-    and first-generation flag (NULL groups kept for students without a
-    person row)."""
+    and first-generation flag (NULL groups kept)."""
     rows = status.join(demographics.select("student_id", "race_desc", "first_gen"), "student_id", "left")
 
     def persisted(col: str) -> F.Column:

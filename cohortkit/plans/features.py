@@ -100,7 +100,7 @@ def _race_codes(trim_only: bool) -> F.Column:
 def race_code_list(persons: DataFrame) -> DataFrame:
     """Each person's race codes, trimmed and sorted, joined with ``|``."""
     codes = F.array_sort(_race_codes(trim_only=True))
-    n = F.coalesce(F.size(codes), F.lit(0))
+    n = F.greatest(F.coalesce(F.size(codes), F.lit(0)), F.lit(0))
     return persons.select(
         "student_id",
         F.when(n > 0, F.array_join(codes, "|")).alias("race_list"),

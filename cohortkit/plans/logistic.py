@@ -34,6 +34,13 @@ class LogisticFit:
     converged: bool
     notes: list[str] = field(default_factory=list)
 
+    @property
+    def sound(self) -> bool:
+        """Whether the estimates are finite and unique: separated classes drive
+        the deviance to zero, collinear predictors leave no standard errors."""
+        finite = all(math.isfinite(v) for v in (*self.estimate, *self.std_error))
+        return self.converged and finite and self.deviance > 1e-6
+
     @property
     def z_value(self) -> list[float]:
         return [b / s if s and s > 0 else float("nan") for b, s in zip(self.estimate, self.std_error)]
@@ -79,7 +86,7 @@ def with_coefficients(df: DataFrame, fit_col: str, fits: dict[str, list[float]])
 
 
 def _step_aggregates(
-    df: DataFrame, fit_col: str, features: list[str], label: str, beta_by_fit: dict[str, list[float]]
+    df: DataFrame, fit_col: str, features: list[str], label: str, beta_by_fit: dict[str, list[float]], weight: str | None
 ) -> dict[str, dict]:
     k = len(features) + 1
     staged = with_coefficients(df, fit_col, beta_by_fit)
@@ -88,13 +95,13 @@ def _step_aggregates(
     y = F.col(label)
     xs = [F.lit(1.0)] + [F.col(f) for f in features]
     staged = staged.select(
-        fit_col, y.alias("_y"), *[x.alias(f"_x{j}") for j, x in enumerate(xs)], eta.alias("_eta"), p.alias("_p")
+        fit_col, (F.col(weight) if weight else F.lit(1)).alias("_n"), y.alias("_y"), *[x.alias(f"_x{j}") for j, x in enumerate(xs)], eta.alias("_eta"), p.alias("_p")
     )
-    yc, pc, ec = F.col("_y"), F.col("_p"), F.col("_eta")
-    w = pc * (F.lit(1.0) - pc)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(yc).alias("sy"),
-            F.sum(yc * ec - _softplus(ec)).alias("ll")]
-    aggs += [F.sum((yc - pc) * F.col(f"_x{j}")).alias(f"u{j}") for j in range(k)]
+    yc, pc, ec, nc = F.col("_y"), F.col("_p"), F.col("_eta"), F.col("_n")
+    w = nc * pc * (F.lit(1.0) - pc)
+    aggs = [F.sum(nc).alias("n"), F.sum(nc * yc).alias("sy"),
+            F.sum(nc * (yc * ec - _softplus(ec))).alias("ll")]
+    aggs += [F.sum(nc * (yc - pc) * F.col(f"_x{j}")).alias(f"u{j}") for j in range(k)]
     aggs += [
         F.sum(w * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"i{i}_{j}")
         for i in range(k) for j in range(i, k)
@@ -131,13 +138,15 @@ def fit_logistic(
     max_iter: int = 50,
     tol: float = 1e-10,
     dims: dict[str, int] | None = None,
+    weight: str | None = None,
 ) -> dict[str, LogisticFit]:
     """Fit ``label ~ 1 + features`` separately for every fit id.
 
     ``dims`` gives, per fit, how many leading features it uses (default all);
     the remaining columns are ignored for that fit, so fits with different
     predictor counts share one pass.  Rows with a NULL feature should be
-    removed by the caller.  A fit stops when the relative change in deviance
+    removed by the caller.  ``weight`` names a column that says how many rows
+    each row stands for.  A fit stops when the relative change in deviance
     is below ``tol``; separation or a singular information matrix leaves it
     marked not converged.
     """
@@ -151,7 +160,7 @@ def fit_logistic(
         active = {fid: list(b) for fid, b in beta.items() if fid not in done}
         if not active:
             break
-        stats = _step_aggregates(df, fit_col, features, label, active)
+        stats = _step_aggregates(df, fit_col, features, label, active, weight)
         for fid in active:
             m = used[fid]
             terms = [INTERCEPT] + list(features[: m - 1])

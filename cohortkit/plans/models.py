@@ -95,14 +95,14 @@ def _entry(fit: Column, spec: ModelSpec, k: int) -> Column:
     return F.struct(fit.alias("fit"), *_generic(spec, k))
 
 
-def training_design(train: DataFrame, specs: list[ModelSpec], cfg: CohortConfig) -> DataFrame:
+def training_design(train: DataFrame, specs: list[ModelSpec], parts: list[str]) -> DataFrame:
     """(fit, label, x1..xk) rows: each training row once per fit it trains,
     for every model at once, generated inside a single scan by ``explode``.
     The row's own fold is dropped by a plain filter after the explode."""
     k = width(specs)
     entries = []
     for spec in specs:
-        for fid in fold_ids(cfg) + ["final"]:
+        for fid in parts:
             entries.append(
                 F.struct(
                     F.lit(f"{spec.name}/{fid}").alias("fit"),
@@ -210,31 +210,44 @@ def apply_preprocessing(df: DataFrame, params: dict, cols: list[str]) -> DataFra
     return _apply(df, params, cols, with_moments=True)
 
 
-def evaluate_models(frame: DataFrame, specs: list[ModelSpec], cfg: CohortConfig = DEFAULT_CONFIG) -> ModelRun:
-    """Cross-validate, refit and score ``specs`` on ``frame``, which has split,
-    fold (training rows), label and the predictors.  All models and folds
-    advance together, one grouped aggregate per Newton step.  The frame should
-    be materialized (checkpointed) by the caller: each step scans it once."""
+def fit_models(
+    frame: DataFrame, specs: list[ModelSpec], parts: list[str]
+) -> tuple[dict[str, LogisticFit], dict]:
+    """Fits of every model on the training rows of each part (a fold's
+    complement, or all of them for ``final``), with their preprocessing.  All
+    advance together, one grouped aggregate per Newton step."""
     k = width(specs)
     cols = [f"x{j + 1}" for j in range(k)]
-    ids = [f"{s.name}/{fid}" for s in specs for fid in fold_ids(cfg) + ["final"]]
-    dims = {f"{s.name}/{fid}": len(s.features) for s in specs for fid in fold_ids(cfg) + ["final"]}
-    train = frame.filter(F.col("split") == "train")
-    design = training_design(train, specs, cfg)
-    params = learn_preprocessing(design, specs, len(ids))
+    dims = {f"{s.name}/{fid}": len(s.features) for s in specs for fid in parts}
+    design = training_design(frame.filter(F.col("split") == "train"), specs, parts)
+    params = learn_preprocessing(design, specs, len(dims))
     prepared = apply_preprocessing(design, params, cols).filter(
         F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols))
     )
-    fits = fit_logistic(prepared, "fit", ids, cols, dims=dims)
+    # Rows that agree in all a fit sees are counted once; every Newton step reads the counts.
+    counted = prepared.groupBy("fit", "label", *cols).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    return fit_logistic(counted, "fit", list(dims), cols, dims=dims, weight="rows"), params
+
+
+def score_rows(frame: DataFrame, specs: list[ModelSpec], fits: dict[str, LogisticFit], params: dict) -> DataFrame:
+    """Every row of ``frame`` once per model with ``p_s``, by the fit that did
+    not train on it."""
+    k = width(specs)
+    cols = [f"x{j + 1}" for j in range(k)]
     coefs = {fid: padded(f, k + 1) for fid, f in fits.items()}
     scored = with_coefficients(apply_preprocessing(scoring_design(frame, specs), params, cols), "fit", coefs)
-    scored = (
-        scored.withColumn("p_s", probability(linear_predictor(F.col("_beta"), cols)))
-        .drop("_beta")
-        .checkpoint()
-    )
+    return scored.withColumn("p_s", probability(linear_predictor(F.col("_beta"), cols))).drop("_beta")
+
+
+def evaluate_models(frame: DataFrame, specs: list[ModelSpec], cfg: CohortConfig = DEFAULT_CONFIG) -> ModelRun:
+    """Cross-validate, refit and score ``specs`` on ``frame``, which has split,
+    fold (training rows), label and the predictors, and should be materialized
+    (checkpointed) by the caller."""
+    parts = fold_ids(cfg) + ["final"]
+    fits, params = fit_models(frame, specs, parts)
+    scored = score_rows(frame, specs, fits, params).checkpoint()
     held = scored.filter(F.col("split") == "train")
-    n_groups = len(ids)
+    n_groups = len(fits)
     metrics = evaluation.class_metrics(held, ["model", "fold"], "p_s", "label").join(
         evaluation.auc(held, ["model", "fold"], "p_s", "label", n_groups).select(
             "model", "fold", F.col("auc_directed").alias("auc")

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.sources.parquet import read_table
+from cohortkit.sources.parquet import SourceSchemaError, read_table
 from cohortkit.sources.schemas import DECLARED_SCHEMAS, declared_schema
 
 
-class SourceSchemaError(RuntimeError):
-    """A landed table lacks a declared column, has another type, or has extras."""
-
-
 def schema_rows(spark: SparkSession, root: str, tables: list[str] | None = None) -> list[tuple]:
     """(table, column, declared type, found type, ok) from table footers only."""
     rows = []

@@ -12,10 +12,14 @@ stopped at any point resumes where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from cohortkit.config import DEFAULT_CONFIG, CohortConfig
 from cohortkit.plans.cohort import qualifying_registrations
@@ -51,10 +55,15 @@ class EnrolledTermsStream:
             spark.readStream.schema(declared_schema("registrations"))
             .option("maxFilesPerTrigger", self.max_files)
             .option("recursiveFileLookup", True)
+            # Files that arrive with an old date count too.
+            .option("maxFileAge", "36500d")
             .parquet(stream_path(self.source))
         )
-        keys = qualifying_registrations(registrations, code_values, cfg).dropDuplicates(
-            ["term", "student_id"]
+        keys = (
+            qualifying_registrations(registrations, code_values, cfg)
+            .select("term", "student_id")
+            .mapInArrow(once_per_batch, "term string, student_id bigint")
+            .dropDuplicates(["term", "student_id"])
         )
         writer = (
             keys.writeStream.format("parquet")
@@ -75,6 +84,37 @@ class EnrolledTermsStream:
         return spark.read.schema("term string, student_id bigint").parquet(self.table)
 
 
+def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated rows go before they are shuffled, so a student with very many
+    registrations sends few of them to the task that keeps its keys."""
+    for batch in batches:
+        distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([])
+        yield from distinct.combine_chunks().to_batches()
+
+
+FILES_SCHEMA = "generation int, path string, modified timestamp, length long"
+
+
+def source_generation(spark: SparkSession, source: str, log: str) -> int:
+    """How often files that the stream had read were replaced under their old
+    name.  The stream would not read them again, so each generation starts a
+    new table and checkpoint.  Files seen are recorded under ``log``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stream_path(source))
+    found = found.select("path", F.col("modificationTime").alias("modified"), "length")
+    try:
+        seen = spark.read.schema(FILES_SCHEMA).parquet(log)
+        generation = seen.agg(F.max("generation")).first()[0] or 0
+    except AnalysisException:
+        seen, generation = spark.createDataFrame([], FILES_SCHEMA), 0
+    last = seen.filter(F.col("generation") == generation).drop("generation").distinct()
+    both = last.alias("a").join(found.alias("b"), "path")
+    if both.where("a.modified <> b.modified OR a.length <> b.length").limit(1).count():
+        generation, last = generation + 1, last.limit(0)
+    fresh = found.join(last, "path", "left_anti").select(F.lit(generation).alias("generation"), "path", "modified", "length")
+    fresh.write.mode("append").parquet(log)
+    return generation
+
+
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep large dedup state in RocksDB rather than the JVM heap, unless the
     session already names a provider."""

@@ -31,7 +31,7 @@ def test_csv_round_trip_keeps_nulls_and_leading_zeros(spark, scratch):
 
 
 def test_clean_names_lowercases_and_numbers_repeats(spark):
-    assert clean_names(spark, ["TERM_CODE", "HS GPA", "hs-gpa", "  ", "1st", "a__b!"]) == [
+    assert clean_names(["TERM_CODE", "HS GPA", "hs-gpa", "  ", "1st", "a__b!"]) == [
         "term_code", "hs_gpa", "hs_gpa_2", "x", "x1st", "a_b",
     ]
 
