@@ -68,7 +68,7 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def runs(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def runs(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of at most ``most`` bytes; a longer text
     stands alone."""
     i, n = 0, len(offsets) - 1
