@@ -152,11 +152,13 @@ def resampled(
         model = (target + PRIOR * raw) / (target.sum() + PRIOR)
         weights[counts["bucket"].to_numpy()] = np.log(model / raw)
     scored = _with_log_ratio(marked.drop("_target", "_label_key"), text, weights)
-    scored = stored(scored.withColumn("_draw", F.col("_log_ratio") + gumbel(seed, key, text)), "resampled")
-    sample = scored.where(F.col("_good").isNotNull() & ~_teaches(key)).select("_log_ratio", "_good").limit(4 * labelled).toPandas()
+    scored = scored.withColumn("_draw", F.col("_log_ratio") + gumbel(seed, key, text))
+    # The bound needs the scores alone; texts are scored again on their way out.
+    scores = stored(scored.select(F.col(key), "_log_ratio", "_draw", "_good"), "scores")
+    sample = scores.where(F.col("_good").isNotNull() & ~_teaches(key)).select("_log_ratio", "_good").limit(4 * labelled).toPandas()
     least = _kept_share(sample["_log_ratio"].to_numpy(float), sample["_good"].to_numpy(bool)) if len(sample) else None
     if least is None or not weights.any():
         return scored.withColumn("_kept", F.lit(True)).drop("_good")
-    k = scored.where(F.col("_log_ratio") > least).count()
-    bound = top_k_bound(scored, "_draw", k)
+    k = scores.where(F.col("_log_ratio") > least).count()
+    bound = top_k_bound(scores, "_draw", k)
     return scored.withColumn("_kept", F.col("_draw") >= bound).drop("_good")

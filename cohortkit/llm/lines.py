@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +51,13 @@ def _document_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cuts = []
-        for own, other, chars in zip(batch["_hashes"], batch["_other"], batch["_chars"]):
-            blocks = align(own.tolist(), other.tolist())
-            cuts.append([i for k, _, n in blocks if chars[k : k + n].sum() >= BLOCK_CHARS for i in range(k, k + n)])
-        yield pd.DataFrame({"_at": batch["_at"], "_cut": cuts})
+        for own, chars, other in zip(*[batch.column(c).to_pylist() for c in ("_hashes", "_chars", "_other")]):
+            blocks = [(k, k + n) for k, _, n in align(own, other) if sum(chars[k : k + n]) >= BLOCK_CHARS]
+            cuts.append([i for a, b in blocks for i in range(a, b)])
+        yield pa.RecordBatch.from_arrays([batch.column("_at"), pa.array(cuts, pa.list_(pa.int32()))], names=["_at", "_cut"])
 
 
 def without_shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,14 +65,14 @@ def without_shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and ``_cut_lines`` (the positions, from 0, of the lines taken out).
 
     The earlier of two documents is the one with the smaller ``key``; null keys
-    come last, and repeated keys follow the order of the rows as stored.  Lines
+    come last, and rows with one key follow a hash of their texts; rows alike in
+    key and text are one document.  Lines
     compare without surrounding blanks.  A null text stays null.  A document
     whose every line is taken out keeps its row with an empty text.
     """
     docs = plain(docs)
     columns = docs.columns
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "lines")
-    at = F.struct(F.col(key).isNull().alias("n"), F.col(key).alias("k"), F.col("_row").alias("r"))
+    at = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     lines = stored(
         docs.select(
             at.alias("_at"),
@@ -86,14 +86,14 @@ def without_shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "tex
         lines.select(F.col("_at").alias("earlier"), F.col("_hashes").alias("_other")), "earlier"
     )
     cuts = (
-        paired.select(F.col("later.r").alias("_at"), "_hashes", "_chars", "_other")
-        .mapInPandas(_shared_blocks, "_at long, _cut array<int>")
+        paired.select(F.col("later").alias("_at"), "_hashes", "_chars", "_other")
+        .mapInArrow(_shared_blocks, f"_at {lines.schema['_at'].dataType.simpleString()}, _cut array<int>")
         .where(F.size("_cut") > 0)
         .select("_at", F.explode("_cut").alias("_line"))
         .groupBy("_at")
         .agg(F.sort_array(F.collect_set("_line")).alias("_cut_lines"))
     )
-    joined = docs.join(cuts, docs["_row"] == cuts["_at"], "left")
+    joined = docs.withColumn("_at", at).join(cuts, "_at", "left")
     split = _lines(text)
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_cut_lines"))
     kept = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
