@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.common import stored
 from cohortkit.llm.vectors import best_rows, clean_vectors, copies_as_one, search_blocks
 
-LEAF = 64
+LEAF = 256
 _FANOUT = 16
 
 
@@ -71,11 +71,17 @@ def largest_products(queries: np.ndarray, points: np.ndarray, first: np.ndarray,
                 visit(child, p)
             q.worst = min(c.worst for c in q.children)
         else:
-            scores = np.concatenate([best[q.rows], queries[q.rows] @ points[p.rows].T], 1)
-            rows = np.concatenate([whose[q.rows], np.broadcast_to(p.rows, (len(q.rows), len(p.rows)))], 1)
+            scores = queries[q.rows] @ points[p.rows].T
+            # Only queries that meet their worst score here have lists to mend.
+            gains = (scores >= best[q.rows, -1:]).any(1)
+            if not gains.any():
+                return
+            mended = q.rows[gains]
+            scores = np.concatenate([best[mended], scores[gains]], 1)
+            rows = np.concatenate([whose[mended], np.broadcast_to(p.rows, (len(mended), len(p.rows)))], 1)
             order = np.lexsort((ids[rows], -scores))[:, :depth]
-            best[q.rows] = np.take_along_axis(scores, order, 1)
-            whose[q.rows] = np.take_along_axis(rows, order, 1)
+            best[mended] = np.take_along_axis(scores, order, 1)
+            whose[mended] = np.take_along_axis(rows, order, 1)
             q.worst = float(best[q.rows, -1].min())
 
     visit(Node(queries, np.arange(len(queries))), Node(points, np.arange(len(points))))
@@ -103,5 +109,3 @@ def exact_top_products(
     found = search_blocks(classes, asked_once.withColumn("bucket", F.lit(0)), largest_products, k + 1)
     queries = asked.join(asked_once, "v").select("id", F.col("first").alias("query"))
     return best_rows(found, queries, k).withColumn("score", F.col("score").cast("long"))
-
-
