@@ -11,7 +11,7 @@ from cohortkit.plans.quality import clean_names
 from cohortkit.plans.refresh import read_refreshed, refresh_partitions
 from cohortkit.sources import csv as csv_io
 from cohortkit.sources.checks import SourceSchemaError, require_declared_schemas, schema_rows
-from cohortkit.sources.landing import ParquetSource, land_tables
+from cohortkit.sources.landing import ParquetSource, land_tables, range_predicates, share_query, split_ranges
 from cohortkit.streaming.enrolled import EnrolledTermsStream
 from tests.builders import codes, reg, table
 
@@ -94,3 +94,22 @@ def test_refresh_writes_only_changed_falls_and_never_deletes(spark, scratch):
     assert refresh_partitions(spark, second, path, schema) == ["201640"]
     stored = read_refreshed(spark, path, schema).select("term", "student_id", "student_type", "first_term_flag")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_database_ranges_share_rows_evenly(spark, data_dir):
+    """The ranges of a parallel database read, as filters over the same rows."""
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/registrations.parquet").select("student_id", "term")
+    rows = rows.unionByName(rows.limit(3).selectExpr("CAST(NULL AS BIGINT) AS student_id", "term")).cache()
+    rows.createOrReplaceTempView("registered")
+
+    def tops(column, shares, where="1 = 1"):
+        found = spark.sql(share_query("registered", column, shares, where)).collect()
+        return [r["top"] for r in found if r["top"] is not None]
+
+    ranges = split_ranges("student_id", tops("student_id", 32), "term", lambda where, n: tops("term", n, where))
+    sizes = [rows.where(r).count() for r in ranges]
+    assert sum(sizes) == rows.count()
+    assert rows.where(" OR ".join(f"({r})" for r in ranges)).count() == rows.count()
+    assert max(sizes) < 3 * rows.count() / 32
+    assert split_ranges("student_id", [], None, None) == ["(1 = 1) AND (1 = 1)"]
+    assert range_predicates("name", ["b", "o'c", "z"])[1] == "name > 'b' AND name <= 'o''c'"
