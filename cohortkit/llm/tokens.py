@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 
 # Words remembered per task before the memory is emptied.
-MEMORY = 400_000
+MEMORY = 1_000_000
 _MARK = "\x01"
 _STOPS = ".,;:!?"
 # Letters below this code point keep their form when a text is normalized.
@@ -50,7 +50,7 @@ class WordEncoder:
         # Stops that follow another mark form one run with it.
         stems = {w: stem if stem[-1:].isalnum() and stem[-1] < _LATIN_END else w for w, stem in stems.items()}
         new = {part for w, stem in stems.items() for part in (stem, w[len(stem) :])}.difference(self.known)
-        letters = [w for w in new if w.isalpha() and max(w) < _LATIN_END]
+        letters = [w for w in new if w.isalpha() and (w.isascii() or max(w) < _LATIN_END)]
         ids = self._ids(" ".join(letters))
         ends = np.flatnonzero(self.closes[ids]) + 1
         self._keep(letters, ids, np.concatenate([[0], ends[:-1]]) if len(ends) else ends, ends)
