@@ -15,6 +15,7 @@ import numpy as np
 MEMORY = 1_000_000
 _MARK = "\x01"
 _STOPS = ".,;:!?"
+_ENDS = frozenset(_STOPS)
 # Letters below this code point keep their form when a text is normalized.
 _LATIN_END = "\u0130"
 
@@ -46,10 +47,11 @@ class WordEncoder:
         """Encodes words in two goes: words of letters alone, whose last id
         closes a word, and all others with a mark between them.  Stops after a
         word have ids of their own."""
-        stems = {w: w.rstrip(_STOPS) for w in words}
+        stems = {w: w.rstrip(_STOPS) for w in words if w[-1:] in _ENDS}
         # Stops that follow another mark form one run with it.
-        stems = {w: stem if stem[-1:].isalnum() and stem[-1] < _LATIN_END else w for w, stem in stems.items()}
-        new = {part for w, stem in stems.items() for part in (stem, w[len(stem) :])}.difference(self.known)
+        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalnum() and stem[-1] < _LATIN_END}
+        new = words.difference(stems).union(stems.values(), {w[len(stem) :] for w, stem in stems.items()})
+        new = new.difference(self.known)
         letters = [w for w in new if w.isalpha() and (w.isascii() or max(w) < _LATIN_END)]
         ids = self._ids(" ".join(letters))
         ends = np.flatnonzero(self.closes[ids]) + 1
@@ -62,8 +64,7 @@ class WordEncoder:
         for word in others.difference(marked):
             self.known[word] = self._ids(word).tobytes()
         for word, stem in stems.items():
-            if stem != word:
-                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
