@@ -1,24 +1,30 @@
 """Word n-gram language model in a compact trie, learnt and queried by Spark.
 
 The first level holds every word of the training text with its count; the
-second holds, below each word, the words that followed it.  Ascending Elias-Fano
-sequences keep the word hashes, the pointers from a word to its followers and
-the followers' ids relative to their context, in about three bytes a word
-pair; discounted probabilities take one byte.  Each level lies in files under
-the shared folder that tasks map into memory, so neither the driver nor a task
-ever holds the model.
-
-A word w after c has the probability max(n(cw) - D, 0) / n(c) + D f(c) / n(c) p(w),
-where f(c) counts the different followers of c and p(w) is the smoothed word
-share (n(w) + 1/2) / (N + (V + 1) / 2).
+second holds, below each word, the words that followed it; the third holds,
+below each pair, the words that followed the pair.  Ascending Elias-Fano
+sequences keep the word hashes, the pointers from a context to its followers and
+the followers relative to their context; discounted probabilities take one
+byte.  What follows a pair also follows the pair's second word, so the third
+level names a word by its rank among that word's followers, a small number.
+Each level lies in files under the shared folder that tasks map into memory, so
+neither the driver nor a task ever holds the model.
+
+A word w after the context c has the probability
+max(n(cw) - D, 0) / n(c) + D f(c) / n(c) p(w), where n(c) counts what follows c,
+f(c) counts it once per different word, and p(w) is the probability of w after
+the context without its first word.  Without any context it is the smoothed word
+share (n(w) + 1/2) / (N + (V + 1) / 2).  A context that the training text lacks
+is left out, and no context reaches back over the start of a text.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +107,9 @@ class NgramModel:
     shards: int
     offsets: tuple[int, ...]  # id of the first word in each file of the first level
     tokens: int
+    # Files that the deeper levels have; one that would be empty is not written.
+    pairs: frozenset[int] = frozenset()
+    triples: frozenset[int] = frozenset()
 
     @property
     def words(self) -> int:
@@ -142,11 +151,21 @@ def _first_level(folder: str, shard: int) -> tuple[EliasFano, np.ndarray]:
 
 
 @lru_cache(maxsize=None)
-def _second_level(folder: str, shard: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray] | None:
+def _second_level(folder: str, shard: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
     parts = _mapped(f"{folder}/pairs-{shard}")
     return _sequence(parts, "context"), _sequence(parts, "pointer"), _sequence(parts, "follower"), parts["code"]
 
 
+@lru_cache(maxsize=None)
+def _third_level(folder: str, shard: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
+    parts = _mapped(f"{folder}/triples-{shard}")
+    return _sequence(parts, "pointer"), _sequence(parts, "total"), _sequence(parts, "follower"), parts["code"]
+
+
+def _codes(share: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(-np.log10(share) / _STEP), 0, 255).astype(np.uint8)
+
+
 def _counted(
     docs: DataFrame,
     text: str,
@@ -259,19 +278,50 @@ def learnt(docs: DataFrame, text: str = "text") -> NgramModel:
         start = np.flatnonzero(np.diff(context, prepend=-1))
         order = np.repeat(np.arange(len(start)), np.diff(start, append=len(key)))
         share = (n - DISCOUNT) / _context_counts(model, context[start])[order]
-        code = np.clip(np.rint(-np.log10(share) / _STEP), 0, 255).astype(np.uint8)
+        if len(key) >= 1 << 32:
+            raise ValueError("more than 4 billion different word pairs in one file: raise spark.sql.shuffle.partitions")
         relative = order * model.words + follower
         _write(
             f"{folder}/pairs-{shard}",
             _prefixed("context", encode(context[start], model.words))
             | _prefixed("pointer", encode(np.append(start, len(key)), len(key) + 1))
             | _prefixed("follower", encode(relative, len(start) * model.words))
-            | {"code": code},
+            | {"code": _codes(share)},
+        )
+        return len(key), 0
+
+    model = replace(model, pairs=frozenset(r[0] for r in _counted(docs, text, pairs, write_pairs, shards)))
+
+    def triples(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        placed = _placed(model, *_pairs(model, hashes, first))
+        last = _inner(first)
+        shard = placed.shard[last - 1]
+        key = placed.at[last - 1].astype(np.uint64) << np.uint64(32) | placed.rank[last].astype(np.uint64)
+        order = np.lexsort((key, shard))
+        shard, key = shard[order], key[order]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (shard[1:] != shard[:-1])
+        new = np.flatnonzero(new)
+        return shard[new], key[new], np.diff(new, append=len(key))
+
+    def write_triples(shard: int, key: np.ndarray, n: np.ndarray) -> tuple[int, int]:
+        pair, rank = (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        start = np.searchsorted(pair, np.arange(len(_second_level(folder, shard)[3]) + 1))
+        total = np.concatenate([[0], np.cumsum(n)])[start]
+        # Ranks go on from the last one of the pair before, so that they ascend.
+        end = np.flatnonzero(np.diff(pair, append=-1))
+        before = np.concatenate([[0], np.cumsum(rank[end] + 1)])
+        relative = np.repeat(before[:-1], np.diff(end, prepend=-1)) + rank + 1
+        _write(
+            f"{folder}/triples-{shard}",
+            _prefixed("pointer", encode(start, len(key) + 1))
+            | _prefixed("total", encode(total, int(total[-1]) + 1))
+            | _prefixed("follower", encode(relative, int(before[-1]) + 1))
+            | {"code": _codes((n - DISCOUNT) / np.diff(total)[pair])},
         )
         return len(key), 0
 
-    _counted(docs, text, pairs, write_pairs, shards)
-    return model
+    return replace(model, triples=frozenset(r[0] for r in _counted(docs, text, triples, write_triples, shards)))
 
 
 def _context_counts(model: NgramModel, ids: np.ndarray) -> np.ndarray:
@@ -284,12 +334,29 @@ def _context_counts(model: NgramModel, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pair_chances(model: NgramModel, ids, counts, context, context_count) -> np.ndarray:
-    """The probability of each word after its context."""
-    share = model.share(counts)
+def _inner(first: np.ndarray) -> np.ndarray:
+    """The words that are not the first of their text."""
+    inner = np.ones(first[-1], bool)
+    inner[first[:-1]] = False
+    return np.flatnonzero(inner)
+
+
+class _Placed(NamedTuple):
+    """Where the second level holds each word of a run of texts after its context."""
+
+    shard: np.ndarray
+    at: np.ndarray  # position in the file, -1 for a pair that was not learnt
+    rank: np.ndarray  # a number of its own among the followers of the context
+    seen: np.ndarray  # discounted probability
+    followers: np.ndarray  # different followers of the context
+
+
+def _placed(model: NgramModel, ids, counts, context, context_count) -> _Placed:
+    size = len(ids)
+    out = _Placed(np.zeros(size, np.int64), np.full(size, -1), np.zeros(size, np.int64), np.zeros(size), np.zeros(size))
     known = np.flatnonzero(context >= 0)
     if not len(known):
-        return share
+        return out
     # Different followers of every context, over all files that hold some.
     contexts, at, which = np.unique(context[known], return_index=True, return_inverse=True)
     count = context_count[known][at]
@@ -297,35 +364,79 @@ def _pair_chances(model: NgramModel, ids, counts, context, context_count) -> np.
     owner = np.repeat(np.arange(len(contexts)), parts)
     part = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
     shard = _pair_shard(contexts[owner], count[owner], part, model.shards)
-    followers = np.zeros(len(contexts))
+    followers = np.zeros(len(contexts), np.int64)
     # Every different pair once.
     pair = context[known].astype(np.uint64) << np.uint64(32) | np.maximum(ids[known], 0).astype(np.uint64)
     pair, first, back = np.unique(pair, return_index=True, return_inverse=True)
     asked = which[first]
-    pair_shard = _pair_shard(contexts[asked], count[asked], ids[known][first], model.shards)
-    seen = np.zeros(len(pair))
+    word = (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    pair_shard = _pair_shard(contexts[asked], count[asked], word, model.shards)
+    place_of, rank, seen = np.full(len(pair), -1), np.zeros(len(pair), np.int64), np.zeros(len(pair))
     by_shard, by_pair = np.argsort(shard, kind="stable"), np.argsort(pair_shard, kind="stable")
     edges = np.searchsorted(shard[by_shard], np.arange(model.shards + 1))
     pair_edges = np.searchsorted(pair_shard[by_pair], np.arange(model.shards + 1))
+    place, begin = np.full(len(contexts), -1), np.zeros(len(contexts), np.int64)
     for s in np.flatnonzero(np.diff(edges)):
+        if s not in model.pairs:
+            continue
         level, pointer, follower, code = _second_level(model.folder, int(s))
-        own = owner[by_shard[edges[s] : edges[s + 1]]]
-        place = np.full(len(contexts), -1)
-        place[own] = level.find(contexts[own])
-        own = own[place[own] >= 0]
-        np.add.at(followers, own, pointer.value(place[own] + 1) - pointer.value(place[own]))
+        # Several parts of one context may lie in one file.
+        every = np.unique(owner[by_shard[edges[s] : edges[s + 1]]])
+        place[every] = level.find(contexts[every])
+        own = every[place[every] >= 0]
+        begin[own] = pointer.value(place[own])
+        followers[own] += pointer.value(place[own] + 1) - begin[own]
         mine = by_pair[pair_edges[s] : pair_edges[s + 1]]
         mine = mine[place[asked[mine]] >= 0]
-        found = follower.find(place[asked[mine]] * model.words + (pair[mine] & np.uint64(0xFFFFFFFF)).astype(np.int64))
-        hit = found >= 0
-        seen[mine[hit]] = 10 ** (-_STEP * code[found[hit]].astype(float))
-    seen = np.where(ids[known] >= 0, seen[back], 0)
-    rest = DISCOUNT * followers[which] / context_count[known]
-    out = share.copy()
-    out[known] = seen + rest * share[known]
+        found = follower.find(place[asked[mine]] * model.words + word[mine])
+        mine, found = mine[found >= 0], found[found >= 0]
+        place_of[mine] = found
+        spread = parts[asked[mine]]
+        rank[mine] = (found - begin[asked[mine]]) * spread + word[mine] % spread
+        seen[mine] = 10 ** (-_STEP * code[found].astype(float))
+    new = ids[known] >= 0
+    out.shard[known], out.rank[known], out.followers[known] = pair_shard[back], rank[back], followers[which]
+    out.at[known] = np.where(new, place_of[back], -1)
+    out.seen[known] = np.where(new, seen[back], 0)
     return out
 
 
+def _chances(model: NgramModel, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each word, and its probability after the two words before it."""
+    found = _pairs(model, hashes, first)
+    _, counts, context, context_count = found
+    placed = _placed(model, *found)
+    out = model.share(counts)
+    known = context >= 0
+    out[known] = placed.seen[known] + DISCOUNT * placed.followers[known] / context_count[known] * out[known]
+    last = _inner(first)
+    last = last[placed.at[last - 1] >= 0]
+    last = last[np.argsort(placed.shard[last - 1], kind="stable")]
+    edges = np.searchsorted(placed.shard[last - 1], np.arange(model.shards + 1))
+    for s in np.flatnonzero(np.diff(edges)):
+        if s not in model.triples:
+            continue
+        pointer, total, follower, code = _third_level(model.folder, int(s))
+        mine = last[edges[s] : edges[s + 1]]
+        pair, which = np.unique(placed.at[mine - 1], return_inverse=True)
+        start, end = pointer.value(pair), pointer.value(pair + 1)
+        count = total.value(pair + 1) - total.value(pair)
+        before = np.where(start > 0, follower.value(np.maximum(start - 1, 0)), 0)
+        final = follower.value(np.maximum(end - 1, 0))
+        # A pair that only ended texts is no context.
+        mine, which = mine[count[which] > 0], which[count[which] > 0]
+        out[mine] *= DISCOUNT * (end - start)[which] / count[which]
+        learnt_pair = placed.at[mine] >= 0
+        mine, which = mine[learnt_pair], which[learnt_pair]
+        value = before[which] + placed.rank[mine] + 1
+        # Beyond the last value of the pair lie those of the next one.
+        inside = value <= final[which]
+        mine, value = mine[inside], value[inside]
+        at = follower.find(value)
+        out[mine[at >= 0]] += 10 ** (-_STEP * code[at[at >= 0]].astype(float))
+    return counts, out
+
+
 def scored(docs: DataFrame, model: NgramModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """All columns and rows of ``docs`` with ``_n_tokens`` (words and the end),
     ``_n_known`` (those in the training text), ``_base`` and ``_score``: log-10
@@ -336,8 +447,8 @@ def scored(docs: DataFrame, model: NgramModel, text: str = "text", keep_text: bo
         out = [np.empty((0, 4))]
         for i, j in runs(offsets):
             hashes, first = words_of(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-            found = _pairs(model, hashes, first)
-            values = [found[1] > 0, np.log10(model.share(found[1])), np.log10(_pair_chances(model, *found))]
+            counts, chances = _chances(model, hashes, first)
+            values = [counts > 0, np.log10(model.share(counts)), np.log10(chances)]
             sums = [np.add.reduceat(v.astype(float), first[:-1]) for v in values]
             out.append(np.stack([np.diff(first), *sums], 1))
         n, known, base, total = np.concatenate(out).T

@@ -168,12 +168,16 @@ def test_language_model(docs, no_docs):
     def words(text):
         return [*(text or "").encode().lower().split(), None]
 
-    single, pairs = collections.Counter(), collections.Counter()
+    single, pairs, triples = collections.Counter(), collections.Counter(), collections.Counter()
     for r in train.collect():
         single.update(words(r["text"]))
         pairs.update(zip([None, *words(r["text"])], words(r["text"])))
+        triples.update(zip([None, *words(r["text"])], words(r["text"]), words(r["text"])[1:]))
     n, v = sum(single.values()), len(single)
     followers = collections.Counter(c for c, _ in pairs)
+    pair_followers, pair_total = collections.Counter(t[:2] for t in triples), collections.Counter()
+    for t, count in triples.items():
+        pair_total[t[:2]] += count
     assert (model.tokens, model.words) == (n, v)
 
     def share(w):
@@ -184,11 +188,17 @@ def test_language_model(docs, no_docs):
             return share(w)
         return (max(pairs[c, w] - DISCOUNT, 0) + DISCOUNT * followers[c] * share(w)) / single[c]
 
+    def chance_after_two(b, c, w):
+        if not pair_total[b, c]:
+            return chance(c, w)
+        return (max(triples[b, c, w] - DISCOUNT, 0) + DISCOUNT * pair_followers[b, c] * chance(c, w)) / pair_total[b, c]
+
     for r in rows.values():
         text = words(r["text"])
         assert (r["_n_tokens"], r["_n_known"]) == (len(text), sum(single[w] > 0 for w in text))
         assert math.isclose(r["_base"], sum(math.log10(share(w)) for w in text), rel_tol=1e-9)
-        exact = sum(math.log10(chance(c, w)) for c, w in zip([None, *text], text))
+        exact = math.log10(chance(None, text[0]))
+        exact += sum(math.log10(chance_after_two(*t)) for t in zip([None, *text], text, text[1:]))
         assert abs(r["_score"] - exact) < 0.02 * len(text)  # probabilities are kept in one byte
     assert scored(docs, learnt(no_docs)).count() == docs.count()
     assert scored(no_docs, model).count() == 0
