@@ -1,10 +1,14 @@
 """Delete passages that a document shares, line by line, with an earlier one.
 
-Documents that share a rare line are compared pairwise: patience diff aligns
-their lines, and every aligned common block of enough text is deleted from the
-later document.  A line that many documents hold leads each of them to its
-first holder only, so no line makes more pairs than a fixed multiple of its
-occurrences and none is left out.
+Neighbouring lines that reach the length of a passage together form a run.
+Every document is compared with the first holder of each of its runs: patience
+diff aligns their lines, and every aligned common block of enough text is
+deleted from the later document.  Runs that the alignment leaves out, because
+they stand in another order or several times, are deleted as well.  However
+many documents hold a run, it makes one pair for each of them.
+
+Any shared passage is covered by the shortest runs that start or end at its
+lines, so none is missed, whether its lines are long or short, rare or frequent.
 
 Only line hashes are compared and shuffled; texts are rewritten at the end.
 """
@@ -13,50 +17,80 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import plain, stored
+from cohortkit.llm.common import mixed, plain, stored
 from cohortkit.llm.patience import align
 
-# A line in at most so many documents links all of them to each other.
-RARE = 8
-# Characters of a shared block that is worth deleting; a frequent line must
-# have as many to link documents.
+# Characters of a shared block that is worth deleting.
 BLOCK_CHARS = 100
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _runs(hashes: np.ndarray, chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the shortest runs of lines with ``BLOCK_CHARS``
+    that start or end at each line; ``offsets`` part the documents."""
+    total = np.concatenate([[0], np.cumsum(chars, dtype=np.int64)])
+    at = np.flatnonzero(chars > 0)
+    document = np.searchsorted(offsets, at, "right") - 1
+    end = np.searchsorted(total, total[at] + BLOCK_CHARS)
+    ahead = end <= offsets[document + 1]
+    start = np.searchsorted(total, total[at + 1] - BLOCK_CHARS, "right") - 1
+    back = start >= offsets[document]
+    start, end = np.concatenate([at[ahead], start[back]]), np.concatenate([end[ahead], at[back] + 1])
+    # The sum of hash * base ** place, shifted to the start of the run.
+    power = np.cumprod(np.full(len(hashes) + 1, _BASE))
+    shift = np.cumprod(np.full(len(hashes) + 1, _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.uint64) * power[:-1], dtype=np.uint64)])
+    return start, end, mixed((sums[end] - sums[start]) * shift[start])
+
+
+def _held_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different run of each document."""
+    for batch in batches:
+        hashes, chars = batch.column("_hashes"), batch.column("_chars")
+        offsets = np.concatenate([[0], np.cumsum(hashes.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
+        start, _, run = _runs(hashes.flatten().to_numpy(), chars.flatten().to_numpy(), offsets)
+        document = np.searchsorted(offsets, start, "right") - 1
+        order = np.lexsort((run, document))
+        run, document = run[order], document[order]
+        new = np.ones(len(run), bool)
+        new[1:] = (run[1:] != run[:-1]) | (document[1:] != document[:-1])
+        held = batch.column("_at").take(pa.array(document[new]))
+        yield pa.RecordBatch.from_arrays([held, pa.array(run[new].view(np.int64))], names=["_at", "run"])
+
+
 def _document_pairs(lines: DataFrame) -> DataFrame:
     """``later, earlier``: rows of ``lines`` (_at: position in the corpus,
-    _hashes, _chars) that share a line and may share a block."""
-    held = lines.select("_at", F.explode(F.arrays_zip("_hashes", "_chars")).alias("l")).select(
-        "_at", F.col("l._hashes").alias("line"), F.col("l._chars").alias("chars")
-    )
-    held = held.where("chars > 0").distinct()
-    spread = held.groupBy("line").agg(F.count("*").alias("docs"), F.min("_at").alias("first"))
-    spread = spread.where("docs > 1")
-    rare = held.join(spread.where(F.col("docs") <= RARE).select("line"), "line").select("line", "_at")
-    among = rare.withColumnRenamed("_at", "later").join(rare.withColumnRenamed("_at", "earlier"), "line")
-    frequent = held.where(F.col("chars") >= BLOCK_CHARS).join(spread.where(F.col("docs") > RARE), "line")
-    return (
-        among.select("later", "earlier")
-        .unionByName(frequent.select(F.col("_at").alias("later"), F.col("first").alias("earlier")))
-        .where("later > earlier")
-        .distinct()
-    )
+    _hashes, _chars) that share a run, the earlier being its first holder."""
+    held = lines.mapInArrow(_held_runs, f"_at {lines.schema['_at'].dataType.simpleString()}, run long")
+    first = held.groupBy("run").agg(F.min("_at").alias("earlier"), F.count("*").alias("holders")).where("holders > 1")
+    pairs = held.withColumnRenamed("_at", "later").join(first, "run")
+    return pairs.where("later > earlier").select("later", "earlier").distinct()
 
 
 def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cuts = []
-        for own, chars, other in zip(*[batch.column(c).to_pylist() for c in ("_hashes", "_chars", "_other")]):
-            blocks = [(k, k + n) for k, _, n in align(own, other) if sum(chars[k : k + n]) >= BLOCK_CHARS]
-            cuts.append([i for a, b in blocks for i in range(a, b)])
+        for own, chars, other, other_chars in zip(
+            *[batch.column(c).to_pylist() for c in ("_hashes", "_chars", "_other", "_other_chars")]
+        ):
+            cut = {i for k, _, n in align(own, other) if sum(chars[k : k + n]) >= BLOCK_CHARS for i in range(k, k + n)}
+            if len(cut) < len(own):
+                ends = np.array([0, len(own), len(own) + len(other)])
+                start, end, run = _runs(np.array(own + other), np.array(chars + other_chars), ends)
+                mine = start < len(own)
+                for i in np.flatnonzero(mine & np.isin(run, run[~mine])):
+                    cut.update(range(start[i], end[i]))
+            cuts.append(sorted(cut))
         yield pa.RecordBatch.from_arrays([batch.column("_at"), pa.array(cuts, pa.list_(pa.int32()))], names=["_at", "_cut"])
 
 
@@ -83,10 +117,10 @@ def without_shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     pairs = _document_pairs(lines)
     paired = pairs.join(lines.withColumnRenamed("_at", "later"), "later").join(
-        lines.select(F.col("_at").alias("earlier"), F.col("_hashes").alias("_other")), "earlier"
+        lines.select(F.col("_at").alias("earlier"), F.col("_hashes").alias("_other"), F.col("_chars").alias("_other_chars")), "earlier"
     )
     cuts = (
-        paired.select(F.col("later").alias("_at"), "_hashes", "_chars", "_other")
+        paired.select(F.col("later").alias("_at"), "_hashes", "_chars", "_other", "_other_chars")
         .mapInArrow(_shared_blocks, f"_at {lines.schema['_at'].dataType.simpleString()}, _cut array<int>")
         .where(F.size("_cut") > 0)
         .select("_at", F.explode("_cut").alias("_line"))

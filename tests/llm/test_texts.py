@@ -98,7 +98,12 @@ def test_shared_blocks_leave_the_later_document(spark, docs, no_docs):
     assert {r["doc_id"]: (r["text"], r["_cut_lines"]) for r in found.collect()} == {
         1: (rows[0][1], []), 2: ("own two\nend two", [1]), 3: (rows[2][1], []), 4: (None, []),
     }
-    # More holders than a rare line has: each still finds the first.
+    # A passage in short lines, which its first holder has twice.
+    short = "\n".join(f"short line {k} of the passage" for k in range(6))
+    wrapped = [(0, f"{short}\nbetween\n{short}"), *[(i, f"own {i}\n{short}\nend {i}") for i in range(1, 20)]]
+    found = without_shared_blocks(spark.createDataFrame(wrapped, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {0: wrapped[0][1]} | {i: f"own {i}\nend {i}" for i in range(1, 20)}
+    # Many holders: each finds the first.
     many = spark.createDataFrame([(i, f"own {i}\n{passage}") for i in range(30)], "doc_id long, text string")
     assert without_shared_blocks(many).where("size(_cut_lines) = 1").count() == 29
     assert without_shared_blocks(docs).count() == docs.count()
