@@ -8,7 +8,8 @@ Stages run in order; each reads what the one before it wrote as Parquet:
 4. ``mixture``: documents are put in the order of a mixture of their sources.
 5. ``sequences``: the texts are packed into sequences of 2048 tokens.
 
-All stages but the last return the columns of the documents table.
+All stages but the last return the columns of the documents table; the mixture
+adds ``mixture_place``, since files are not read back in the order of their rows.
 """
 
 from __future__ import annotations
@@ -55,13 +56,15 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, written in the order of the mixture."""
-    return plain(mixed_order(docs).orderBy("_place"))
+    """All documents, written in the order of the mixture, with their place."""
+    return plain(mixed_order(docs).orderBy("_place").withColumn("mixture_place", F.col("_place")))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their token ids and place in a sequence."""
+    """Pieces of documents with their token ids and place in a sequence.
+    Sequences are numbered by task, so tasks take ranges of the mixture."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = docs.repartitionByRange("mixture_place").sortWithinPartitions("mixture_place")
     return packed(docs, tokenizer, ["doc_id", "source"])
 
 
