@@ -1,93 +1,63 @@
 """Interleave sources to target weights by proportionate-fair scheduling.
 
-Each source's documents form blocks.  With weight w, the i-th block of a source
-(from 0) may start at slot floor(i / w) and is due by slot ceil((i + 1) / w).
-One block is placed per slot, always the released one with the earliest
-deadline; every source then stays within one block of its exact share at every
-point of the mixture.
-
-Weights are fractions with a common denominator, so the schedule repeats: one
-period is planned, and each document finds its slot by arithmetic.  When a
-source runs out, the others go on in proportion, which starts a new phase.
-Every document is placed exactly once.
+Each source's documents form blocks.  In an ideal mixture every source is
+served continuously in proportion to its weight until it runs out, and the
+others then share its part.  A block may start in the slot in which the ideal
+mixture begins it and is due by the slot in which that ends it.  One block is
+placed per slot, always the released one with the earliest deadline; every
+source then stays within one block of its exact share at every point.
+
+Every source has a weight and blocks of its own, however many there are.  The
+driver plans the slots, with a few numbers for each block; documents find theirs
+by a join.  Every document is placed exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import plain
 from cohortkit.operators.running import hashed_rank
 
-# Slots in one period of the schedule.
-PERIOD = 1000
 BLOCK_ROWS = 16
-# Most sources that get a weight each; beyond them the smallest share one.
-SOURCES = 1000
-_REST = "\x00rest"
-
-
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots of a period for each source, by largest remainder; every
-    source gets at least one."""
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: period * w / total for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    for i in range(period - sum(slots.values())):
-        slots[order[i % len(order)]] += 1
-    while sum(slots.values()) > period:
-        slots[max(slots, key=lambda s: (slots[s] - exact[s] if slots[s] > 1 else -period, s))] -= 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> list[str]:
-    """The source of each slot of one period: earliest deadline first among
-    released blocks, which meets every deadline of weights that add up to one."""
-    period = sum(slots.values())
-    waiting = {0: [(s, 0) for s in slots]}
-    ready: list[tuple[int, str, int]] = []
-    out = []
-    for slot in range(period):
-        for source, i in waiting.pop(slot, []):
-            heapq.heappush(ready, (-(-(i + 1) * period // slots[source]), source, i))
-        _, source, i = heapq.heappop(ready)
-        out.append(source)
-        if i + 1 < slots[source]:
-            release = max(slot + 1, (i + 1) * period // slots[source])
-            waiting.setdefault(release, []).append((source, i + 1))
-    return out
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[dict]:
-    """Rows that place every block: from block ``first`` of ``source`` on, up
-    to ``last``, block b takes slot ``start`` + (b - first) // n * period +
-    ``places``[(b - first) % n], where n is the length of ``places``."""
-    done, start, out = dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        slots = shares({s: weights[s] for s in left}, period)
-        plan = schedule(slots)
-        places = {s: [] for s in left}
-        for slot, source in enumerate(plan):
-            places[source].append(slot)
-        # The phase ends with the last block of the source that runs out first.
-        end = min((n - 1) // slots[s] * len(plan) + places[s][(n - 1) % slots[s]] + 1 for s, n in left.items())
-        for s in left:
-            whole, part = divmod(end, len(plan))
-            placed = whole * slots[s] + sum(p < part for p in places[s])
-            out.append(
-                {
-                    "source": s, "first": done[s], "last": done[s] + placed, "start": start,
-                    "period": len(plan), "places": places[s],
-                }
-            )
-            done[s] += placed
-        start += end
-    return out
+# Blocks of a source whose slots are one row of the plan.
+_CHUNK = 1000
+# Most blocks whose plan is broadcast.
+_BROADCAST = 4_000_000
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slots of each source's blocks, ascending."""
+    if not blocks:
+        return {}
+    n = np.array(list(blocks.values()))
+    weight = np.array([weights[s] for s in blocks], float)
+    # Slots that the ideal mixture has filled when each source runs out; in
+    # between, they grow evenly with the work done for a unit of weight.
+    order = np.argsort(n / weight, kind="stable")
+    work = np.concatenate([[0], (n / weight)[order]])
+    left = np.append(np.cumsum(weight[order][::-1])[::-1], 0)
+    filled = np.concatenate([[0], np.cumsum(n[order])]) + work * left
+    source = np.repeat(np.arange(len(n)), n)
+    i = np.arange(len(source)) - np.repeat(np.cumsum(n) - n, n)
+    # Rounding errors must not move a whole slot to its neighbour.
+    release = np.floor(np.interp(i / weight[source], work, filled) + 1e-6).astype(np.int64)
+    due = np.ceil(np.interp((i + 1) / weight[source], work, filled) - 1e-6).astype(np.int64)
+    waiting = np.argsort(release, kind="stable")
+    released = np.searchsorted(release[waiting], np.arange(len(source)), "right").tolist()
+    queue = list(zip(due[waiting].tolist(), waiting.tolist()))
+    ready: list[tuple[int, int]] = []
+    slots, pushed = np.empty(len(source), np.int64), 0
+    for slot, until in enumerate(released):
+        while pushed < until or not ready:
+            heapq.heappush(ready, queue[pushed])
+            pushed += 1
+        slots[heapq.heappop(ready)[1]] = slot
+    return dict(zip(blocks, np.split(slots, np.cumsum(n)[:-1])))
 
 
 def tempered(rows: dict[str, int], power: float = 0.7) -> dict[str, float]:
@@ -102,58 +72,39 @@ def mixed_order(
     source: str = "source",
     key: tuple[str, ...] = ("doc_id",),
     block_rows: int = BLOCK_ROWS,
-    period: int = PERIOD,
 ) -> DataFrame:
     """All columns and rows of ``docs`` with ``_slot`` (LONG: the block's place
     in the mixture) and ``_place`` (LONG: the document's, ascending, unique).
 
     Without ``weights``, sources follow their size to the power 0.7.  A null
-    source is a source of its own.  Sources beyond the ``SOURCES`` largest, and
-    any that ``weights`` leaves out, share one block queue with the weight
-    their rows have together.  Documents of a source are taken in the order of
-    a seeded hash of ``key``.
+    source is a source of its own.  Sources that ``weights`` leaves out have the
+    weight of their rows, compared with the rows of those it names.  Documents
+    of a source are taken in the order of a seeded hash of ``key``.
     """
     docs = plain(docs)
     columns = docs.columns
     docs = docs.withColumnRenamed("rank", "_own_rank")  # the ranking below adds that name
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null"))
-    sizes = docs.groupBy(name.alias("s")).count()
-    rows = {r["s"]: r["count"] for r in sizes.orderBy(F.desc("count"), "s").limit(SOURCES).collect()}
+    rows = {r["s"]: r["count"] for r in docs.groupBy(name.alias("s")).count().orderBy("s").collect()}
+    target = tempered(rows)
     if weights is not None:
         given = {f"={s}" if s is not None else "null": w for s, w in weights.items()}
-        rows = {s: n for s, n in rows.items() if given.get(s, 0) > 0}
-    rest = docs.count() - sum(rows.values())
-    target = tempered(rows | ({_REST: rest} if rest else {}))
-    if weights is not None:
-        target = {s: given[s] for s in rows}
-        if rest:
-            target[_REST] = (sum(target.values()) or 1) * rest / max(1, sum(rows.values()))
-    if rest:
-        rows[_REST] = rest
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(
-        [
-            (p["source"], p["first"], p["last"], p["start"], p["period"], p["places"])
-            for p in phases({s: -(-n // block_rows) for s, n in rows.items()}, target, period)
-        ],
-        "_source string, _first long, _last long, _start long, _period long, _places array<long>",
+        given = {s: given[s] for s in rows if given.get(s, 0) > 0}
+        each = sum(given.values()) / sum(rows[s] for s in given) if given else 1
+        target = {s: given.get(s, each * n) for s, n in rows.items()}
+    slots = schedule({s: -(-n // block_rows) for s, n in rows.items()}, target)
+    plan = docs.sparkSession.createDataFrame(
+        [(s, i // _CHUNK, at[i : i + _CHUNK].tolist()) for s, at in slots.items() for i in range(0, len(at), _CHUNK)],
+        "_queue string, _chunk long, _slots array<long>",
     )
-    known = F.broadcast(spark.createDataFrame([(s,) for s in rows], "_source string"))
-    queued = (
-        docs.withColumn("_named", name)
-        .join(known, F.col("_named") == F.col("_source"), "left")
-        .withColumn("_queue", F.coalesce("_source", F.lit(_REST)))
-        .drop("_named", "_source")
-    )
-    buckets = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranked = hashed_rank(queued, ["_queue"], list(key), "mixture", max_groups=len(rows), buckets=buckets)
+    if sum(map(len, slots.values())) <= _BROADCAST:
+        plan = F.broadcast(plan)
+    buckets = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranked = hashed_rank(docs.withColumn("_queue", name), ["_queue"], list(key), "mixture", max_groups=len(rows), buckets=buckets)
     block = F.floor(F.col("rank") / block_rows)
-    placed = ranked.withColumn("_block", block).join(
-        F.broadcast(plan), (F.col("_queue") == F.col("_source")) & F.col("_block").between(F.col("_first"), F.col("_last") - 1)
-    )
-    step = F.col("_block") - F.col("_first")
-    turn = F.size("_places")
-    slot = F.col("_start") + F.floor(step / turn) * F.col("_period") + F.get("_places", (step % turn).cast("int"))
-    return placed.withColumn("_slot", slot).select(
-        *[F.col("_own_rank").alias(c) if c == "rank" else c for c in columns], "_slot", (F.col("_slot") * block_rows + F.col("rank") % block_rows).alias("_place")
+    placed = ranked.withColumn("_block", block).withColumn("_chunk", F.floor(F.col("_block") / _CHUNK)).join(plan, ["_queue", "_chunk"])
+    return placed.withColumn("_slot", F.get("_slots", (F.col("_block") % _CHUNK).cast("int"))).select(
+        *[F.col("_own_rank").alias(c) if c == "rank" else c for c in columns],
+        "_slot",
+        (F.col("_slot") * block_rows + F.col("rank") % block_rows).alias("_place"),
     )

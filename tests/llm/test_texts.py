@@ -10,11 +10,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortkit.llm.common import stored
 from cohortkit.llm.importance import resampled, top_k_bound
 from cohortkit.llm.licenses import license_notices
 from cohortkit.llm.lines import without_shared_blocks
-from cohortkit.llm.mixing import mixed_order, phases, schedule, shares
+from cohortkit.llm.mixing import mixed_order, schedule
 from cohortkit.llm.ngrams import DISCOUNT, learnt, scored
 from cohortkit.llm.packing import Limits, packed
 from cohortkit.llm.patience import align
@@ -146,13 +147,33 @@ def test_top_k_bound(spark):
 
 
 def test_schedule_keeps_within_one_block():
-    for weights in ({"a": 5.0, "b": 3.0, "c": 0.1}, {"a": 1.0}, {str(i): 1.0 + i for i in range(12)}):
-        slots = shares(weights, 100)
-        placed, period = collections.Counter(), sum(slots.values())
-        for t, source in enumerate(schedule(slots), 1):
-            placed[source] += 1
-            assert all(abs(placed[s] - n * t / period) < 1 for s, n in slots.items())
-        assert placed == slots
+    third = {"large": 9500**0.7} | {str(i): 1000**0.7 for i in range(19)}
+    many = {str(i): 1.0 + i % 7 for i in range(3000)}
+    for weights in ({"a": 5.0, "b": 3.0, "c": 0.1}, {"a": 1.0}, {"a": 1.0, "b": 1e-5}, third, many):
+        blocks = {s: 1 + int(20_000 * w / sum(weights.values())) for s, w in weights.items()}
+        slots = schedule(blocks, weights)
+        assert {s: len(x) for s, x in slots.items()} == blocks
+        assert sorted(np.concatenate(list(slots.values()))) == list(range(sum(blocks.values())))
+        # Until the first source runs out, shares are those of the weights as given.
+        end = int(min(n / weights[s] for s, n in blocks.items()) * sum(weights.values()))
+        for s, at in slots.items():
+            exact = np.arange(end + 1) * weights[s] / sum(weights.values())
+            assert abs(np.searchsorted(at, np.arange(end + 1)) - exact).max() < 1 + 1e-5
+
+
+def test_sequences_follow_the_mixture(spark):
+    rows = [(i, "s", f"some words of document {i} " * 40, i) for i in reversed(range(400))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, mixture_place long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = corpus_pipeline.sequences(spark, docs, "").select("doc_id", "sequence_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = collections.defaultdict(list)
+    for r in found:
+        tasks[r["sequence_id"] >> 32].append(r["doc_id"])
+    ordered = [tasks[t] for t in sorted(tasks)]
+    assert len(ordered) > 1 and all(max(a) < min(b) for a, b in zip(ordered, ordered[1:]))
 
 
 def test_mixture_places_every_document_once(docs, no_docs):
@@ -161,8 +182,8 @@ def test_mixture_places_every_document_once(docs, no_docs):
         assert placed.columns == ["doc_id", "text", "source", "rank", "_slot", "_place"]
         assert placed.select("_place").distinct().count() == placed.count() == docs.count()
     assert mixed_order(no_docs).count() == 0
-    slots = [p["start"] for p in phases({"a": 3, "b": 1}, {"a": 1.0, "b": 1.0}, 10)]
-    assert min(slots) == 0
+    slots = schedule({"a": 3, "b": 1}, {"a": 1.0, "b": 1.0})
+    assert sorted(np.concatenate(list(slots.values()))) == [0, 1, 2, 3]
 
 
 def test_language_model(docs, no_docs):
