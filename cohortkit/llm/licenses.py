@@ -3,7 +3,8 @@
 Words unique to both a stretch of text and a template anchor the alignment;
 the longest ascending series of anchors is kept and the gaps between them are
 aligned in the same way.  Coverage is the share of the template's words that
-find their place, so reworded or broken notices are found too.
+find their place, so reworded or broken notices are found too.  Words that tell
+licences, their variants and versions apart must match.
 """
 
 from __future__ import annotations
@@ -18,6 +19,33 @@ from cohortkit.llm.patience import align
 
 COVERAGE = 0.8
 
+_GNU = (
+    "This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+    "version."
+)
+
+
+def _gnu(name: str, version: str, kind: str = "program") -> list[str]:
+    return [f"This work is licensed under the GNU {name}, version {version}.", _GNU.format(kind=kind, name=name, version=version)]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Both usual notices of each variant and version."""
+    names = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    out = {}
+    for parts in ([], ["SA"], ["ND"], ["NC"], ["NC", "SA"], ["NC", "ND"]):
+        for version, kind in (("4.0", "International"), ("3.0", "Unported")):
+            short, long = "-".join(["BY", *parts]), "-".join(["Attribution", *[names[p] for p in parts]])
+            if version == "3.0":
+                long = long.replace("NoDerivatives", "NoDerivs")
+            out[f"CC-{short}-{version}"] = [
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {long} {version} {kind} License.",
+            ]
+    return out
+
+
 #: Usual notices of common licences.
 TEMPLATES: dict[str, list[str]] = {
     "MIT": [
@@ -26,26 +54,44 @@ TEMPLATES: dict[str, list[str]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction.",
     ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+        "work.",
+    ],
+    **_creative_commons(),
 }
 
+#: Words that tell licences, variants and (with all numbers) versions apart.  A
+#: notice must have those of its template, and no others.
+VARIANTS = frozenset(
+    "mit isc apache mozilla bsd lesser affero cc0 nc sa nd noncommercial sharealike noderivatives noderivs".split()
+)
+
 _PLAIN = "".join(chr(c).lower() if chr(c).isalnum() else " " for c in range(128))
 
 
@@ -54,6 +100,16 @@ def plain_words(text: str) -> list[str]:
     return text.translate(_PLAIN).split()
 
 
+def _same_variant(template: list[str], words: list[str], blocks: list[tuple[int, int, int]]) -> bool:
+    """Whether the words that tell licences apart agree.  One that matches
+    without a neighbour belongs to other text."""
+    matched = {i + k for i, _, n in blocks if n > 1 for k in range(n)}
+    if any((w in VARIANTS or w.isdigit()) and i not in matched for i, w in enumerate(template)):
+        return False
+    gaps = zip(blocks, blocks[1:])
+    return all(VARIANTS.isdisjoint(words[j + n : k]) for (_, j, n), (_, k, _) in gaps)
+
+
 class Scanner:
     """Templates ready to be looked for."""
 
@@ -85,9 +141,10 @@ class Scanner:
             if 2 * len(near) < sum(1 for places in self.places.values() for m, _ in places if m == n):
                 continue
             start = max(0, (cell - 1) * slack)
-            blocks = align(template, words[start : (cell + 2) * slack + len(template)])
+            window = words[start : (cell + 2) * slack + len(template)]
+            blocks = align(template, window)
             matched = sum(b[2] for b in blocks)
-            if matched >= coverage * len(template):
+            if matched >= coverage * len(template) and _same_variant(template, window, blocks):
                 first, end = start + blocks[0][1], start + blocks[-1][1] + blocks[-1][2]
                 found.append((matched, matched / len(template), -(end - first), first, end, self.templates[n][0]))
         out: list[tuple[str, float, int, int]] = []

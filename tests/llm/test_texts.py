@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortkit.llm.common import stored
 from cohortkit.llm.importance import resampled, top_k_bound
-from cohortkit.llm.licenses import license_notices
+from cohortkit.llm.licenses import TEMPLATES, Scanner, license_notices
 from cohortkit.llm.lines import without_shared_blocks
 from cohortkit.llm.mixing import mixed_order, schedule
 from cohortkit.llm.ngrams import DISCOUNT, learnt, scored
@@ -125,6 +125,26 @@ def test_license_notices(spark, docs, no_docs):
     ]
     found = license_notices(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "MIT"), (1, "MIT"), (2, "GPL-3.0")]
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    notices = {
+        "GPL-2.0": gnu.format("General Public License", "2"),
+        "GPL-3.0": gnu.format("General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "ISC": "Licensed under the ISC License.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "CC0-1.0": "Licensed under CC0 1.0.",
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-SA-3.0": "Licensed under CC BY-NC-SA 3.0.",
+    }
+    scanner = Scanner(TEMPLATES)
+    for name, notice in notices.items():
+        assert [n[0] for n in scanner.notices(f"Some words. {notice} More words, and 3 others.", 0.8)] == [name]
+    assert scanner.notices("Licensed under the Zlib License.", 0.8) == []
     assert license_notices(docs, ["doc_id"]).count() == license_notices(no_docs, ["doc_id"]).count() == 0
 
 
