@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import LOWER, flat_text, from_text, hash_spans, mixed, plain, runs, split_words, stored
 
+# Hash buckets of single words, and again of word pairs: in one table the many
+# pairs would drown the words that tell.
 BUCKETS = 10_000
 # Labelled documents that the target model and the kept share are learnt from.
 LABELLED = 20_000
-# N-grams of raw text that the target model starts from.
+# N-grams of raw text that the target model of each table starts from.
 PRIOR = 5 * BUCKETS
 # Bad documents that it may cost to keep one more good one.
 COST = 5
@@ -45,7 +47,7 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     same = owner[1:] == owner[:-1]
     pairs = mixed(words[:-1] * _NEXT + words[1:])[same]
-    grams = np.concatenate([words, pairs]) % np.uint64(BUCKETS)
+    grams = np.concatenate([words % np.uint64(BUCKETS), pairs % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
     return grams.astype(np.int64), np.concatenate([owner, owner[1:][same]])
 
 
@@ -54,15 +56,15 @@ def _bucket_counts(docs: DataFrame, text: str) -> pd.DataFrame:
     rows, summed per task before they are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals = np.zeros((2, 2 * BUCKETS), np.int64)
         for batch in batches:
             data, offsets = flat_text(batch.column(0))
             target = np.asarray(batch.column(1).fill_null(False))
             for i, j in runs(offsets):
                 grams, owner = _ngrams(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                totals[0] += np.bincount(grams[target[i:j][owner]], minlength=BUCKETS)
-                totals[1] += np.bincount(grams, minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS), "target": totals[0], "raw": totals[1]})
+                totals[0] += np.bincount(grams[target[i:j][owner]], minlength=2 * BUCKETS)
+                totals[1] += np.bincount(grams, minlength=2 * BUCKETS)
+        yield pa.RecordBatch.from_pydict({"bucket": np.arange(2 * BUCKETS), "target": totals[0], "raw": totals[1]})
 
     counted = docs.select(text, "_target").mapInArrow(count, "bucket long, target long, raw long")
     return counted.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas()
@@ -144,13 +146,15 @@ def resampled(
     known = F.broadcast(known.cache())
     marked = docs.join(known, docs[key] == known["_label_key"], "left").withColumn("_target", F.col("_good") & _teaches(key))
     counts = _bucket_counts(marked, text)
-    weights = np.zeros(BUCKETS)
+    weights = np.zeros(2 * BUCKETS)
     if counts["target"].sum():
-        target, raw = counts["target"].to_numpy(float), counts["raw"].to_numpy(float) + 0.5
-        raw /= raw.sum()
+        counts = counts.sort_values("bucket")
+        # A row for words, a row for pairs.
+        target, raw = (counts[c].to_numpy(float).reshape(2, BUCKETS) for c in ("target", "raw"))
+        raw = (raw + 0.5) / (raw + 0.5).sum(1, keepdims=True)
         # The target model leans on the raw one where it has seen little text.
-        model = (target + PRIOR * raw) / (target.sum() + PRIOR)
-        weights[counts["bucket"].to_numpy()] = np.log(model / raw)
+        model = (target + PRIOR * raw) / (target.sum(1, keepdims=True) + PRIOR)
+        weights = np.log(model / raw).ravel()
     scored = _with_log_ratio(marked.drop("_target", "_label_key"), text, weights)
     scored = scored.withColumn("_draw", F.col("_log_ratio") + gumbel(seed, key, text))
     # The bound needs the scores alone; texts are scored again on their way out.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortkit.llm.common import stored
-from cohortkit.llm.importance import resampled, top_k_bound
+from cohortkit.llm.importance import BUCKETS, _ngrams, resampled, top_k_bound
 from cohortkit.llm.licenses import TEMPLATES, Scanner, license_notices
 from cohortkit.llm.lines import without_shared_blocks
 from cohortkit.llm.mixing import mixed_order, schedule
@@ -159,6 +159,12 @@ def test_resampling_drops_junk(spark, docs, no_docs):
     assert resampled(no_docs, labels).count() == 0
 
 
+def test_words_and_pairs_share_no_bucket():
+    text = np.frombuffer(" ".join(f"w{i}" for i in range(500)).encode(), np.uint8)
+    grams, _ = _ngrams(text, np.array([0, len(text)]))
+    assert grams[:500].max() < BUCKETS <= grams[500:].min() and grams.max() < 2 * BUCKETS
+
+
 def test_top_k_bound(spark):
     values = [float(i * i % 101) for i in range(300)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
