@@ -106,7 +106,7 @@ class FitError(RuntimeError):
 def _index_fit(frame: DataFrame) -> LogisticFit:
     train = frame.filter(F.col("split") == "train").withColumn("fit", F.lit("index"))
     fit = fit_logistic(train, "fit", ["index"], ["index_score"])["index"]
-    if fit.rows and not fit.converged:
+    if fit.rows and not fit.sound:
         raise FitError("persistence on the index score has no finite, unique estimates")
     return fit
 
@@ -189,10 +189,10 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return names.join(areas, "column_name", "left").select("column_name", "auc_directed", "auc_folded")
 
 
-def _holdout_metrics(pred: DataFrame) -> DataFrame:
+def _holdout_metrics(pred: DataFrame, weight: str | None = None) -> DataFrame:
     g = pred.withColumn("_g", F.lit(0))
-    m = evaluation.class_metrics(g, ["_g"], "p_s", "label")
-    a = evaluation.auc(g, ["_g"], "p_s", "label", max_groups=1)
+    m = evaluation.class_metrics(g, ["_g"], "p_s", "label", weight=weight)
+    a = evaluation.auc(g, ["_g"], "p_s", "label", 1, weight)
     one = g.sparkSession.createDataFrame([(0,)], "_g int")
     return one.join(m, "_g", "left").join(a, "_g", "left").drop("_g")
 
@@ -205,18 +205,10 @@ def class_metrics(spark: SparkSession, root: str) -> DataFrame:
                     F.col("auc_directed").alias("auc"))
 
 
-def _cross_validation(frame: DataFrame):
-    run = evaluate_models(frame, [INDEX_MODEL], DEFAULT_CONFIG)
-    train_rows = frame.filter(F.col("split") == "train").groupBy(F.lit(INDEX_MODEL.name).alias("model")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return run, fold_summary(run.fold_metrics, train_rows)
-
-
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Ten-fold cross-validation of the index fit: per-fold metrics and fold-0 means."""
     frame = prepared_frame(Tables(spark, root), folds=True)
-    _, summary = _cross_validation(frame)
+    summary = fold_summary(evaluate_models(frame, [INDEX_MODEL], DEFAULT_CONFIG))
     folds = spark.range(DEFAULT_CONFIG.folds + 1).select(F.col("id").cast("int").alias("fold"))
     rows = F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     return folds.join(summary, "fold", "left").select("fold", rows, "auc", "sensitivity", "specificity")
@@ -226,20 +218,17 @@ def index_model_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The index model end to end in one row; writes the fitted coefficients
     and the per-fold metrics under the shared folder."""
     frame = prepared_frame(Tables(spark, root), folds=True)
-    run, summary = _cross_validation(frame)
+    run = evaluate_models(frame, [INDEX_MODEL], DEFAULT_CONFIG)
     out = run_dir(spark, "index_model_holdout")
     final = run.fits[f"{INDEX_MODEL.name}/final"]
     _coefficients(spark, final).write.mode("error").parquet(f"{out}/model")
-    summary.write.mode("error").parquet(f"{out}/fold_metrics")
+    fold_summary(run).write.mode("error").parquet(f"{out}/fold_metrics")
     cv = spark.read.parquet(f"{out}/fold_metrics").filter(F.col("fold") == 0).first()
-    hold = _holdout_metrics(run.holdout).first()
-    counts = frame.agg(
-        F.count(F.when(F.col("split") == "train", F.lit(1))).alias("train_rows"),
-        F.count(F.when(F.col("split") == "test", F.lit(1))).alias("test_rows"),
-    ).first()
+    hold = _holdout_metrics(run.holdout, "rows").first()
+    test = run.sizes.filter("fold = 0").first()
     row = (
-        counts["train_rows"],
-        counts["test_rows"],
+        cv["rows"] if cv else 0,
+        test["rows"] if test else 0,
         cv["auc"] if cv else None,
         cv["sensitivity"] if cv else None,
         cv["specificity"] if cv else None,

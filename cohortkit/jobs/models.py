@@ -25,20 +25,25 @@ def prepared_model_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared(frame: DataFrame) -> DataFrame:
-    """Model rows with split and folds, checkpointed to the shared folder so
-    each Newton step scans the checkpoint instead of rebuilding the cohort."""
-    frame = outcomes.with_split(frame, DEFAULT_CONFIG)
+    """Model rows with split and folds.  The rows are checkpointed to the shared
+    folder first, since dealing folds reads them more than once."""
+    frame = outcomes.with_split(frame, DEFAULT_CONFIG).checkpoint()
     train = outcomes.with_folds(frame.filter(F.col("split") == "train"), DEFAULT_CONFIG)
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    frame = train.unionByName(test)
-    return frame.repartition("student_id").checkpoint()
+    return train.unionByName(test)
+
+
+def final_fits(frame: DataFrame, specs: list[plan.ModelSpec]) -> tuple[dict, dict]:
+    """The specs fitted on all training rows of a model frame, and their
+    preprocessing."""
+    counts = plan.shared_counts(outcomes.with_split(frame, DEFAULT_CONFIG).withColumn("fold", F.lit(1)), specs)
+    return plan.fit_models(counts, specs, ["final"])
 
 
 def run_models(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Evaluate the named models together in one batched fit."""
-    frame = prepared_model_frame(spark, root)
     specs = [SPECS[n] for n in names]
-    return plan.model_report(plan.evaluate_models(frame, specs, DEFAULT_CONFIG), frame)
+    return plan.model_report(plan.evaluate_models(prepared_model_frame(spark, root), specs, DEFAULT_CONFIG))
 
 
 def model_act(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +95,7 @@ def model_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients, standard errors, deviances and AIC of the six models; a
     model without finite, unique estimates has NULLs."""
     specs = list(SPECS.values())
-    fits, _ = plan.fit_models(prepared_model_frame(spark, root), specs, ["final"])
+    fits, _ = final_fits(model_frame(spark, root), specs)
     rows = []
     for spec in specs:
         fit = fits[f"{spec.name}/final"]
@@ -111,12 +116,10 @@ def model_summaries(spark: SparkSession, root: str) -> DataFrame:
 def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
     """Holdout ROC curve of each of the six models, from the highest fitted
     probability down."""
-    frame, specs = prepared_model_frame(spark, root), list(SPECS.values())
-    fits, params = plan.fit_models(frame, specs, ["final"])
-    sound = [s.name for s in specs if fits[f"{s.name}/final"].sound]
-    scored = plan.score_rows(frame.filter(F.col("split") == "test"), specs, fits, params)
-    scored = scored.filter(F.col("model").isin(sound))
-    curve = evaluation.roc_curve(scored, ["model"], "p_s", "label", len(specs))
+    frame, specs = model_frame(spark, root), list(SPECS.values())
+    counts = plan.shared_counts(outcomes.with_split(frame, DEFAULT_CONFIG).withColumn("fold", F.lit(1)), specs)
+    scored = plan.scored_counts(counts, specs, *plan.fit_models(counts, specs, ["final"])).filter("fold = 0")
+    curve = evaluation.roc_curve(scored, ["model"], "p_s", "label", len(specs), "rows")
     curve = curve.withColumn("_down", -F.col("threshold")).withColumn("_one", F.lit(1).cast("long")).checkpoint()
     numbered = running_totals(curve, ["model"], "_down", ["_one"], len(specs))
     return numbered.select("model", F.col("cum__one").alias("point"), "threshold", "tpr", "fpr")
@@ -125,11 +128,11 @@ def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
 RANK_GPA = SPECS["model_rank_gpa"]
 
 
-def _stored_rank_gpa(spark: SparkSession, frame: DataFrame) -> DataFrame | None:
+def stored_rank_gpa(spark: SparkSession, frame: DataFrame) -> DataFrame | None:
     """The fitted rank-and-GPA model with its preprocessing, written to the
     shared folder and read back: one row per coefficient.  None when it has no
     finite, unique estimates."""
-    fits, params = plan.fit_models(frame, [RANK_GPA], ["final"])
+    fits, params = final_fits(frame, [RANK_GPA])
     name = f"{RANK_GPA.name}/final"
     if not fits[name].sound:
         return None
@@ -143,27 +146,25 @@ def _stored_rank_gpa(spark: SparkSession, frame: DataFrame) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path)
 
 
-def rank_gpa_probability(model: DataFrame) -> F.Column:
+def rank_gpa_probability(model: DataFrame | None) -> F.Column:
     """P(S) of the stored model, from columns named as its predictors; NULL
-    where one is missing or has no transformed value."""
+    where one is missing or has no transformed value, or without a model."""
+    if model is None:
+        return F.lit(None).cast("double")
     terms = {r["term"]: r for r in model.collect()}
-    eta = F.lit(terms["(Intercept)"]["estimate"])
-    for feature in RANK_GPA.features:
-        t = terms[feature]
-        x = F.when(~F.isnan(feature), F.col(feature))
-        x = outcomes.boxcox_apply(x, F.lit(t["tenths"]).cast("int"))
-        eta = eta + t["estimate"] * outcomes.standardize_apply(x, F.lit(t["mean"]), F.lit(t["sd"]))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    features = list(RANK_GPA.features)
+    estimate = [terms[t]["estimate"] for t in ("(Intercept)", *features)]
+    learned = {kind: [terms[f][kind] for f in features] for kind in ("tenths", "mean", "sd")}
+    return plan.model_probability(features, estimate, learned)
 
 
 def incoming_class_scores(spark: SparkSession, root: str) -> DataFrame:
     """P(S) of the 2019 and 2020 freshmen under the stored rank-and-GPA model."""
     base = base_dataset(spark, root).checkpoint()
-    model = _stored_rank_gpa(spark, prepared(plan.model_frame(base, DEFAULT_CONFIG)))
+    model = stored_rank_gpa(spark, plan.model_frame(base, DEFAULT_CONFIG))
     rows = base.filter(F.col("term_code").isin("201940", "202040"))
     rows = rows.select("term_code", "student_id", "hs_percentile", "hs_gpa").distinct()
-    p_s = F.lit(None).cast("double") if model is None else rank_gpa_probability(model)
-    return rows.withColumn("p_s", p_s).withColumnRenamed("hs_percentile", "percentile")
+    return rows.withColumn("p_s", rank_gpa_probability(model)).withColumnRenamed("hs_percentile", "percentile")
 
 
 def award_switch_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -172,11 +173,10 @@ def award_switch_impact(spark: SparkSession, root: str) -> DataFrame:
     percent."""
     base = base_dataset(spark, root).checkpoint()
     frame = plan.model_frame(base, DEFAULT_CONFIG)
-    model = _stored_rank_gpa(spark, prepared(frame))
-    p_s = F.lit(None).cast("double") if model is None else rank_gpa_probability(model)
+    model = stored_rank_gpa(spark, frame)
     students = (
         frame.filter(F.col("year") == str(DEFAULT_CONFIG.holdout_year))
-        .withColumn("p_s", p_s)
+        .withColumn("p_s", rank_gpa_probability(model))
         .filter(F.col("index_score").isNotNull() & ~F.isnan("index_score") & F.col("p_s").isNotNull())
         .groupBy("student_id")
         .agg(F.max("index_score").alias("index"), F.max("p_s").alias("model"), F.max("label").alias("label"))

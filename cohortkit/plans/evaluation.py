@@ -8,29 +8,37 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.running import running_totals
 
 
-def score_counts(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
+def _rows_where(condition: Column, weight: str | None) -> Column:
+    """How many rows meet ``condition``; ``weight`` names a column that says how
+    many rows each row stands for."""
+    return F.sum(F.when(condition, F.col(weight) if weight else F.lit(1)).otherwise(F.lit(0)))
+
+
+def score_counts(df: DataFrame, by: list[str], score: str, label: str, weight: str | None = None) -> DataFrame:
     """Rows of positive (label 1) and negative class per (group, score)."""
     return (
         df.filter(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
         .groupBy(*by, F.col(score).alias("score"))
         .agg(
-            F.count(F.when(F.col(label) == 1, F.lit(1))).alias("pos"),
-            F.count(F.when(F.col(label) == 0, F.lit(1))).alias("neg"),
+            _rows_where(F.col(label) == 1, weight).alias("pos"),
+            _rows_where(F.col(label) == 0, weight).alias("neg"),
         )
     )
 
 
-def auc(df: DataFrame, by: list[str], score: str, label: str, max_groups: int) -> DataFrame:
+def auc(
+    df: DataFrame, by: list[str], score: str, label: str, max_groups: int, weight: str | None = None
+) -> DataFrame:
     """Directed AUC per group: the share of (positive, negative) pairs where the
     positive scores higher, ties one half; NULL when a class has no rows.
     Also returns the folded form max(A, 1 - A) and the class counts."""
-    counts = running_totals(score_counts(df, by, score, label), by, "score", ["neg"], max_groups)
+    counts = running_totals(score_counts(df, by, score, label, weight), by, "score", ["neg"], max_groups)
     wins = F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5)
     area = counts.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("_w")
@@ -48,9 +56,11 @@ def auc(df: DataFrame, by: list[str], score: str, label: str, max_groups: int) -
     )
 
 
-def roc_curve(df: DataFrame, by: list[str], score: str, label: str, max_groups: int) -> DataFrame:
+def roc_curve(
+    df: DataFrame, by: list[str], score: str, label: str, max_groups: int, weight: str | None = None
+) -> DataFrame:
     """True and false positive rates at each distinct score s (rows scoring >= s)."""
-    counts = running_totals(score_counts(df, by, score, label), by, "score", ["pos", "neg"], max_groups)
+    counts = running_totals(score_counts(df, by, score, label, weight), by, "score", ["pos", "neg"], max_groups)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("_tp"), F.sum("neg").alias("_tn"))
     totals = F.broadcast(totals) if max_groups <= 100_000 else totals
     at_or_above_pos = F.col("_tp") - F.col("cum_pos") + F.col("pos")
@@ -63,19 +73,20 @@ def roc_curve(df: DataFrame, by: list[str], score: str, label: str, max_groups:
     )
 
 
-def class_metrics(df: DataFrame, by: list[str], prob: str, label: str, threshold: float = 0.5) -> DataFrame:
+def class_metrics(
+    df: DataFrame, by: list[str], prob: str, label: str, threshold: float = 0.5, weight: str | None = None
+) -> DataFrame:
     """Sensitivity (recall of label 0, the L class) and specificity (recall of
     label 1, the S class), calling a row S when ``prob >= threshold``.  Rows
     with a NULL probability are left out."""
     scored = df.filter(F.col(prob).isNotNull())
-    called_s = F.col(prob) >= threshold
-    is_s = F.col(label) == 1
+    called_s, is_s = F.col(prob) >= threshold, F.col(label) == 1
+
+    def share(hit: Column, of: Column) -> Column:
+        return _rows_where(hit & of, weight) / F.nullif(_rows_where(of, weight), F.lit(0))
+
     return scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.when(~is_s & ~called_s, F.lit(1))) / F.nullif(F.count(F.when(~is_s, F.lit(1))), F.lit(0))).alias(
-            "sensitivity"
-        ),
-        (F.count(F.when(is_s & called_s, F.lit(1))) / F.nullif(F.count(F.when(is_s, F.lit(1))), F.lit(0))).alias(
-            "specificity"
-        ),
+        _rows_where(F.lit(True), weight).alias("rows"),
+        share(~called_s, ~is_s).alias("sensitivity"),
+        share(called_s, is_s).alias("specificity"),
     )

@@ -1,18 +1,18 @@
 """Persistence models: k-fold cross-validation on training cohorts, a final
 refit on all training rows, and scoring of the holdout cohort.
 
-Several model specifications with the same number of predictors are
-evaluated together.  Every (model, fit) pair gets an id such as
-``act_score/cv03`` or ``act_score/final``; a training row of fold f is
-replicated (by ``explode``, inside the scan) into every fit of its model
-except ``cv{f}``.  Preprocessing parameters (Box-Cox exponents, means and
-deviations) are learned per fit with grouped aggregates over the same design,
-so each fold learns them from its own training rows only.
+Student rows are read once, however many models and folds there are: rows of
+one class that agree in a model's predictors are counted by fold, and all that
+follows reads these counts.  Every (model, fit) pair gets an id such as
+``model_act/cv03`` or ``model_act/final``.  What ``cv03`` trains on is the total
+less the rows of fold 3; the same counts tell which rows it is tested on.
+Preprocessing parameters (Box-Cox exponents, means and deviations) are learned
+per fit, so each fold learns them from its own training rows only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +58,9 @@ class ModelRun:
     specs: list[ModelSpec]
     fits: dict[str, LogisticFit]
     params: dict
+    sizes: DataFrame  # model, fold, rows, with the test split as fold 0
     fold_metrics: DataFrame  # model, fold, rows, auc, sensitivity, specificity
-    holdout: DataFrame  # model, rows of the test split with p_s
-    notes: list[str] = field(default_factory=list)
+    holdout: DataFrame  # model, label, p_s and the number of test rows that share them
 
 
 def fold_ids(cfg: CohortConfig) -> list[str]:
@@ -87,76 +87,101 @@ def _complete(spec: ModelSpec) -> Column:
     return cond
 
 
-def _own_fold(spec: ModelSpec) -> Column:
-    return F.concat(F.lit(f"{spec.name}/cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
-
-
-def _entry(fit: Column, spec: ModelSpec, k: int) -> Column:
-    return F.struct(fit.alias("fit"), *_generic(spec, k))
-
-
-def training_design(train: DataFrame, specs: list[ModelSpec], parts: list[str]) -> DataFrame:
-    """(fit, label, x1..xk) rows: each training row once per fit it trains,
-    for every model at once, generated inside a single scan by ``explode``.
-    The row's own fold is dropped by a plain filter after the explode."""
+def shared_counts(frame: DataFrame, specs: list[ModelSpec]) -> DataFrame:
+    """One row per model, label and predictor values x1..xk, with ``held``: how
+    many training rows each fold 1, 2, ... has, after the number of test rows.
+    Training rows without a fold count for the first."""
     k = width(specs)
-    entries = []
-    for spec in specs:
-        for fid in parts:
-            entries.append(
-                F.struct(
-                    F.lit(f"{spec.name}/{fid}").alias("fit"),
-                    F.lit(fid).alias("part"),
-                    _complete(spec).alias("ok"),
-                    *_generic(spec, k),
-                )
-            )
-    own = F.concat(F.lit("cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
-    rows = train.select("label", own.alias("_own"), F.explode(F.array(*entries)).alias("_e"))
-    return rows.filter(F.col("_e.ok") & (F.col("_e.part") != F.col("_own"))).select(
-        F.col("_e.fit").alias("fit"), "label", *[F.col(f"_e.x{j + 1}").alias(f"x{j + 1}") for j in range(k)]
+    cols = [f"x{j + 1}" for j in range(k)]
+    entries = [F.struct(F.lit(s.name).alias("model"), _complete(s).alias("ok"), *_generic(s, k)) for s in specs]
+    fold = F.when(F.col("split") == "test", F.lit(0)).when(F.col("split") == "train", F.coalesce("fold", F.lit(1)))
+    rows = frame.select("label", fold.alias("fold"), F.explode(F.array(*entries)).alias("_e"))
+    rows = rows.filter("_e.ok AND fold IS NOT NULL").select("label", "fold", "_e.*")
+    by_fold = rows.groupBy("model", "label", *cols, "fold").agg(F.count(F.lit(1)).alias("rows"))
+    counted = F.map_from_entries(F.collect_list(F.struct("fold", "rows"))).alias("held")
+    return by_fold.groupBy("model", "label", *cols).agg(counted).checkpoint()
+
+
+def training_counts(counts: DataFrame, parts: list[str]) -> DataFrame:
+    """(fit, model, label, x1..xk, rows): the counts each fit trains on, which
+    are the total less the fit's own fold."""
+    trained = F.aggregate(
+        F.map_entries("held"), F.lit(0).cast("long"), lambda n, e: n + F.when(e["key"] > 0, e["value"]).otherwise(0)
+    )
+    own = {fid: int(fid[2:]) if fid.startswith("cv") else -1 for fid in parts}
+    fits = F.array(*[F.struct(F.lit(fid).alias("part"), F.lit(k).alias("own")) for fid, k in own.items()])
+    each = counts.withColumn("_trained", trained).withColumn("_fit", F.explode(fits))
+    rows = F.col("_trained") - F.coalesce(F.try_element_at("held", F.col("_fit.own")), F.lit(0))
+    return (
+        each.withColumn("rows", rows)
+        .withColumn("fit", F.concat_ws("/", "model", "_fit.part"))
+        .filter("rows > 0")
+        .drop("_fit", "_trained", "held")
     )
 
 
-def scoring_design(frame: DataFrame, specs: list[ModelSpec]) -> DataFrame:
-    """Held-out rows: a training row is scored by the fit of its own fold, a
-    test row by the final fit, for every model in one scan.  Keeps term,
-    student_id, outcome, label, split and fold."""
-    k = width(specs)
-    entries = []
-    for spec in specs:
-        own = F.when(F.col("split") == "train", _own_fold(spec)).otherwise(F.lit(f"{spec.name}/final"))
-        entries.append(F.struct(F.lit(spec.name).alias("model"), own.alias("fit"), *_generic(spec, k)))
-    rows = frame.select("term", "student_id", "outcome", "label", "split", "fold", F.explode(F.array(*entries)).alias("_e"))
-    return rows.select(
-        F.col("_e.model").alias("model"), F.col("_e.fit").alias("fit"), "term", "student_id", "outcome",
-        "label", "split", "fold", *[F.col(f"_e.x{j + 1}").alias(f"x{j + 1}") for j in range(k)],
+def scored_counts(counts: DataFrame, specs: list[ModelSpec], fits: dict[str, LogisticFit], params: dict) -> DataFrame:
+    """(model, fold, label, rows, p_s): the counts of each fold by the fit that
+    left it out, those of the test split (fold 0) by the final fit.  Fits
+    without finite, unique estimates give no rows."""
+    rows = counts.select("*", F.explode("held").alias("fold", "rows")).drop("held")
+    own = F.when(F.col("fold") == 0, F.lit("final")).otherwise(
+        F.concat(F.lit("cv"), F.lpad(F.col("fold").cast("string"), 2, "0"))
     )
+    k = width(specs)
+    cols = [f"x{j + 1}" for j in range(k)]
+    coefs = {fid: padded(f, k + 1) for fid, f in fits.items() if f.sound}
+    rows = rows.withColumn("fit", F.concat_ws("/", "model", own))
+    scored = with_coefficients(apply_preprocessing(rows, params, cols), "fit", coefs)
+    return scored.withColumn("p_s", probability(linear_predictor(F.col("_beta"), cols))).drop("_beta", "fit", *cols)
+
+
+def fitted_probability(spec: ModelSpec, fits: dict[str, LogisticFit], params: dict) -> Column | None:
+    """P(S) by the spec's final fit, from columns named as its predictors; NULL
+    where one is missing or has no transformed value.  None for a fit without
+    finite, unique estimates."""
+    name = f"{spec.name}/final"
+    if not fits[name].sound:
+        return None
+    learned = {kind: [params[kind][f"x{j + 1}"].get(name) for j in range(len(spec.features))] for kind in params}
+    return model_probability(list(spec.features), fits[name].estimate, learned)
+
 
+def model_probability(features: list[str], estimate: list[float], learned: dict[str, list]) -> Column:
+    """P(S) from coefficients (intercept first) and each predictor's Box-Cox
+    exponent, mean and deviation, None where it has none."""
+    eta = F.lit(estimate[0])
+    for feature, b, tenths, mean, sd in zip(features, estimate[1:], learned["tenths"], learned["mean"], learned["sd"]):
+        x = F.when(~F.isnan(F.col(feature).cast("double")), F.col(feature).cast("double"))
+        if tenths is not None:
+            x = outcomes.boxcox_apply(x, F.lit(int(tenths)))
+        if mean is not None:
+            x = outcomes.standardize_apply(x, F.lit(mean), F.lit(sd))
+        eta = eta + b * x
+    return probability(eta)
 
-def learn_preprocessing(design: DataFrame, specs: list[ModelSpec], n_fits: int) -> dict:
+
+def learn_preprocessing(training: DataFrame, specs: list[ModelSpec], n_fits: int) -> dict:
     """Per-fit Box-Cox exponents (integer tenths) and standardization moments,
-    learned only on each model's own predictors."""
+    learned from the counted rows on each model's own predictors."""
     k = width(specs)
     cols = [f"x{j + 1}" for j in range(k)]
     own_columns = F.lit(False)
     for spec in specs:
         names = [f"x{j + 1}" for j in range(len(spec.features))]
-        own_columns = own_columns | (
-            F.substring_index(F.col("fit"), "/", 1) == spec.name
-        ) & F.col("column_name").isin(names)
+        own_columns = own_columns | (F.col("model") == spec.name) & F.col("column_name").isin(names)
     params: dict = {"tenths": {c: {} for c in cols}, "mean": {c: {} for c in cols}, "sd": {c: {} for c in cols}}
     box = [s.name for s in specs if s.boxcox]
     std = [s.name for s in specs if s.standardize]
-    model_of = F.substring_index(F.col("fit"), "/", 1)
+    keys = ["fit", "model", "rows"]
     if box:
-        long = outcomes.to_long(design.filter(model_of.isin(box)), ["fit"], cols).filter(own_columns)
-        for r in outcomes.boxcox_lambdas(long, ["fit", "column_name"], "value", n_fits * k).collect():
+        long = outcomes.to_long(training.filter(F.col("model").isin(box)), keys, cols).filter(own_columns)
+        for r in outcomes.boxcox_lambdas(long, ["fit", "column_name"], "value", n_fits * k, "rows").collect():
             params["tenths"][r["column_name"]][r["fit"]] = r["tenths"]
     if std:
-        staged = apply_boxcox(design.filter(model_of.isin(std)), params, cols)
-        long = outcomes.to_long(staged, ["fit"], cols).filter(own_columns)
-        for r in outcomes.standard_stats(long, ["fit", "column_name"], "value").collect():
+        staged = apply_boxcox(training.filter(F.col("model").isin(std)), params, cols)
+        long = outcomes.to_long(staged, keys, cols).filter(own_columns)
+        for r in outcomes.standard_stats(long, ["fit", "column_name"], "value", "rows").collect():
             params["mean"][r["column_name"]][r["fit"]] = r["mean"]
             params["sd"][r["column_name"]][r["fit"]] = r["sd"]
     return params
@@ -211,62 +236,56 @@ def apply_preprocessing(df: DataFrame, params: dict, cols: list[str]) -> DataFra
 
 
 def fit_models(
-    frame: DataFrame, specs: list[ModelSpec], parts: list[str]
+    counts: DataFrame, specs: list[ModelSpec], parts: list[str]
 ) -> tuple[dict[str, LogisticFit], dict]:
     """Fits of every model on the training rows of each part (a fold's
-    complement, or all of them for ``final``), with their preprocessing.  All
-    advance together, one grouped aggregate per Newton step."""
+    complement, or all of them for ``final``), with their preprocessing, from
+    the shared counts.  All advance together, one grouped aggregate per Newton
+    step."""
     k = width(specs)
     cols = [f"x{j + 1}" for j in range(k)]
     dims = {f"{s.name}/{fid}": len(s.features) for s in specs for fid in parts}
-    design = training_design(frame.filter(F.col("split") == "train"), specs, parts)
-    params = learn_preprocessing(design, specs, len(dims))
-    prepared = apply_preprocessing(design, params, cols).filter(
+    training = training_counts(counts, parts)
+    params = learn_preprocessing(training, specs, len(dims))
+    prepared = apply_preprocessing(training, params, cols).filter(
         F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols))
     )
-    # Rows that agree in all a fit sees are counted once; every Newton step reads the counts.
-    counted = prepared.groupBy("fit", "label", *cols).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    return fit_logistic(counted, "fit", list(dims), cols, dims=dims, weight="rows"), params
-
-
-def score_rows(frame: DataFrame, specs: list[ModelSpec], fits: dict[str, LogisticFit], params: dict) -> DataFrame:
-    """Every row of ``frame`` once per model with ``p_s``, by the fit that did
-    not train on it."""
-    k = width(specs)
-    cols = [f"x{j + 1}" for j in range(k)]
-    coefs = {fid: padded(f, k + 1) for fid, f in fits.items()}
-    scored = with_coefficients(apply_preprocessing(scoring_design(frame, specs), params, cols), "fit", coefs)
-    return scored.withColumn("p_s", probability(linear_predictor(F.col("_beta"), cols))).drop("_beta")
+    return fit_logistic(prepared.checkpoint(), "fit", list(dims), cols, dims=dims, weight="rows"), params
 
 
 def evaluate_models(frame: DataFrame, specs: list[ModelSpec], cfg: CohortConfig = DEFAULT_CONFIG) -> ModelRun:
     """Cross-validate, refit and score ``specs`` on ``frame``, which has split,
-    fold (training rows), label and the predictors, and should be materialized
-    (checkpointed) by the caller."""
-    parts = fold_ids(cfg) + ["final"]
-    fits, params = fit_models(frame, specs, parts)
-    scored = score_rows(frame, specs, fits, params).checkpoint()
-    held = scored.filter(F.col("split") == "train")
-    n_groups = len(fits)
-    metrics = evaluation.class_metrics(held, ["model", "fold"], "p_s", "label").join(
-        evaluation.auc(held, ["model", "fold"], "p_s", "label", n_groups).select(
-            "model", "fold", F.col("auc_directed").alias("auc")
-        ),
-        ["model", "fold"],
-        "left",
+    fold (training rows), label and the predictors and is read once."""
+    counts = shared_counts(frame, specs)
+    fits, params = fit_models(counts, specs, fold_ids(cfg) + ["final"])
+    scored = scored_counts(counts, specs, fits, params).checkpoint()
+    held = scored.filter("fold > 0")
+    sizes = counts.select("model", F.explode("held").alias("fold", "rows")).groupBy("model", "fold").agg(
+        F.sum("rows").alias("rows")
+    )
+    metrics = (
+        sizes.filter("fold > 0")
+        .join(evaluation.class_metrics(held, ["model", "fold"], "p_s", "label", weight="rows").drop("rows"), ["model", "fold"], "left")
+        .join(
+            evaluation.auc(held, ["model", "fold"], "p_s", "label", len(fits), "rows").select(
+                "model", "fold", F.col("auc_directed").alias("auc")
+            ),
+            ["model", "fold"],
+            "left",
+        )
     )
-    holdout = scored.filter(F.col("split") == "test")
-    return ModelRun(list(specs), fits, params, metrics, holdout)
+    return ModelRun(list(specs), fits, params, sizes, metrics, scored.filter("fold = 0"))
 
 
-def fold_summary(metrics: DataFrame, train_rows: DataFrame) -> DataFrame:
+def fold_summary(run: ModelRun) -> DataFrame:
     """Per-fold rows plus a fold-0 row of means (NULLs skipped) per model;
     the fold-0 row count is all training rows of the model."""
-    means = metrics.groupBy("model").agg(
-        F.avg("auc").alias("auc"), F.avg("sensitivity").alias("sensitivity"), F.avg("specificity").alias("specificity")
-    ).join(train_rows, "model").withColumn("fold", F.lit(0))
+    means = run.fold_metrics.groupBy("model").agg(
+        F.lit(0).alias("fold"), F.sum("rows").alias("rows"),
+        *[F.avg(c).alias(c) for c in ("auc", "sensitivity", "specificity")],
+    )
     cols = ["model", "fold", "rows", "auc", "sensitivity", "specificity"]
-    return metrics.select(*cols).unionByName(means.select(*cols)).withColumn("fold", F.col("fold").cast("int"))
+    return run.fold_metrics.select(*cols).unionByName(means.select(*cols)).withColumn("fold", F.col("fold").cast("int"))
 
 
 # ---------------------------------------------------------------- reports
@@ -278,21 +297,30 @@ COMPLETE_CASE_COLUMNS = (
 )
 
 
-def model_frame(base: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Complete base-dataset rows of the model years with a persistence label.
+def present_columns(base: DataFrame) -> dict[str, Column]:
+    """For each column that the models require, whether a row has it."""
+    types = dict(base.dtypes)
+    return {
+        c: F.col(c).isNotNull() & ~F.isnan(F.col(c)) if types[c] in ("double", "float") else F.col(c).isNotNull()
+        for c in COMPLETE_CASE_COLUMNS
+    }
+
+
+def complete_case(base: DataFrame) -> Column:
+    """Whether a base-dataset row has all columns that the models require."""
+    return F.forall(F.array(*present_columns(base).values()), lambda there: there)
+
+
+def model_frame(base: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG, also: tuple[str, ...] = ()) -> DataFrame:
+    """Complete base-dataset rows of the model years with a persistence label,
+    and the base columns named in ``also``.
 
     Completeness is tested on the demographic, score and school columns; the
     index score may still be missing, and models that use it skip such rows.
     """
-    complete = None
-    for c in COMPLETE_CASE_COLUMNS:
-        cond = F.col(c).isNotNull()
-        if dict(base.dtypes)[c] in ("double", "float"):
-            cond = cond & ~F.isnan(F.col(c))
-        complete = cond if complete is None else complete & cond
     outcome, label = outcomes.outcome_label(F.col("status_year_two"))
     return (
-        base.filter(complete & outcomes.cohort_years("term_code", cfg))
+        base.filter(complete_case(base) & outcomes.cohort_years("term_code", cfg))
         .select(
             F.col("term_code").alias("term"),
             "student_id",
@@ -300,16 +328,18 @@ def model_frame(base: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG) -> DataFram
             "index_score", "act_score", "act_math", "hs_gpa", "hs_percentile", "hs_class_size",
             outcome.alias("outcome"),
             label.alias("label"),
+            *also,
         )
     )
 
 
-def holdout_summary(run: ModelRun, n_models: int) -> DataFrame:
-    m = evaluation.class_metrics(run.holdout, ["model"], "p_s", "label")
-    a = evaluation.auc(run.holdout, ["model"], "p_s", "label", n_models)
-    return m.join(a, "model", "full").select(
+def holdout_summary(run: ModelRun) -> DataFrame:
+    m = evaluation.class_metrics(run.holdout, ["model"], "p_s", "label", weight="rows").drop("rows")
+    a = evaluation.auc(run.holdout, ["model"], "p_s", "label", len(run.specs), "rows")
+    sizes = run.sizes.filter("fold = 0").select("model", F.col("rows").alias("test_rows"))
+    return sizes.join(m, "model", "left").join(a, "model", "left").select(
         "model",
-        F.col("rows").alias("test_rows"),
+        "test_rows",
         F.col("auc_folded").alias("holdout_auc"),
         F.col("auc_directed").alias("holdout_auc_directed"),
         F.col("sensitivity").alias("holdout_sensitivity"),
@@ -324,22 +354,11 @@ def term_names(fit: LogisticFit, spec: ModelSpec) -> list[str]:
     return [generic.get(t, t) for t in fit.terms]
 
 
-def model_report(run: ModelRun, frame: DataFrame) -> DataFrame:
+def model_report(run: ModelRun) -> DataFrame:
     """One row per model: cross-validated means, holdout metrics and the
     final fit's coefficients."""
-    spark = frame.sparkSession
-    train = frame.filter(F.col("split") == "train")
-    sizes = [
-        train.filter(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in s.features))).select(
-            F.lit(s.name).alias("model"), F.lit(1).alias("_one")
-        )
-        for s in run.specs
-    ]
-    rows = sizes[0]
-    for p in sizes[1:]:
-        rows = rows.unionByName(p)
-    train_rows = rows.groupBy("model").agg(F.count("_one").alias("rows"))
-    folds = fold_summary(run.fold_metrics, train_rows).filter(F.col("fold") == 0).select(
+    spark = run.holdout.sparkSession
+    folds = fold_summary(run).filter(F.col("fold") == 0).select(
         "model",
         F.col("rows").alias("train_rows"),
         F.col("auc").alias("cv_auc"),
@@ -364,7 +383,7 @@ def model_report(run: ModelRun, frame: DataFrame) -> DataFrame:
     )
     return (
         info.join(folds, "model", "left")
-        .join(holdout_summary(run, len(run.specs)), "model", "left")
+        .join(holdout_summary(run), "model", "left")
         .select(
             "model", "predictors", "preprocessing", "train_rows", "test_rows",
             "cv_auc", "cv_sensitivity", "cv_specificity",

@@ -80,49 +80,42 @@ def with_folds(train: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG) -> DataFram
 GRID_TENTHS = list(range(-20, 21))
 
 
-def _boxcox_z(x: Column, tenths: int) -> Column:
-    if tenths == 0:
-        return F.log(x)
-    lam = tenths / 10
-    return (F.pow(x, F.lit(lam)) - 1) / F.lit(lam)
+def _boxcox_z(x: str, tenths: int) -> str:
+    return f"ln({x})" if tenths == 0 else f"(pow({x}, {tenths / 10}D) - 1) / {tenths / 10}D"
 
 
-def boxcox_lambdas(long: DataFrame, by: list[str], value: str, max_groups: int) -> DataFrame:
+def boxcox_lambdas(
+    long: DataFrame, by: list[str], value: str, max_groups: int, weight: str | None = None
+) -> DataFrame:
     """Box-Cox exponent per group by grid search over -2.0, -1.9, ..., 2.0.
 
     Maximizes ``-n/2 * ln(var_pop(z)) + (lambda - 1) * sum(ln x)``.  The
     exponent is NULL when a value is <= 0 or the group has fewer than three
-    distinct values.  Returns ``by`` columns, ``tenths`` (int) and ``lambda``.
+    distinct values.  ``weight`` names a column that says how many rows each
+    row stands for.  Returns ``by`` columns, ``tenths`` (int) and ``lambda``.
     """
-    x = F.col(value)
-    pos = F.when(x > 0, x)
-    stats = long.groupBy(*by).agg(
-        F.count(x).alias("n"),
-        F.min(x).alias("mn"),
-        F.max(x).alias("mx"),
-        F.sum(F.log(pos)).alias("slog"),
-        *[F.var_pop(_boxcox_z(pos, t)).alias(f"v{t + 20}") for t in GRID_TENTHS],
-    )
-    candidates = [
-        F.struct(
-            (-F.col("n") / 2 * F.log(F.col(f"v{t + 20}")) + (t / 10 - 1) * F.col("slog")).alias("ll"),
-            F.lit(-t).alias("neg_t"),
-        )
-        for t in GRID_TENTHS
-    ]
-    best = stats.select(
-        *by, "n", "mn", "mx", (-F.array_max(F.array(*candidates))["neg_t"]).alias("best")
+    x, w = f"`{value}`", f"`{weight}`" if weight else "1"
+    bounds = long.filter(f"{x} IS NOT NULL").groupBy(*by).agg(
+        F.expr(f"sum({w})").alias("n"), F.min(value).alias("mn"), F.max(value).alias("mx"),
+        F.expr(f"sum(if({x} > 0, {w} * {x}, NULL)) / sum(if({x} > 0, {w}, NULL))").alias("mid"),
     )
-    bounds = F.broadcast(best) if max_groups <= 100_000 else best
-    between = (
-        long.join(bounds.select(*by, "mn", "mx"), by)
-        .groupBy(*by)
-        .agg(F.count(F.when((x > F.col("mn")) & (x < F.col("mx")), F.lit(1))).alias("inner"))
+    bounds = F.broadcast(bounds) if max_groups <= 100_000 else bounds
+    # Transformed values are taken less that of the mean, which keeps the sums of squares exact.
+    # One SQL text for the whole grid: as single Columns it takes seconds to build.
+    apart = [f"({_boxcox_z('_x', t)} - {_boxcox_z('mid', t)})" for t in GRID_TENTHS]
+    moments = ", ".join(f"struct(sum(_w * {d}) AS s, sum(_w * {d} * {d}) AS q)" for d in apart)
+    stats = long.join(bounds, by).selectExpr(
+        *by, "n", "mn", "mx", "mid", f"{w} AS _w", f"if({x} > 0, {x}, NULL) AS _x", f"{x} > mn AND {x} < mx AS _inner"
+    ).groupBy(*by, "n", "mn", "mx").agg(
+        F.expr("count_if(_inner)").alias("inner"), F.expr("sum(_w * ln(_x))").alias("slog"), F.expr(f"array({moments})").alias("m")
     )
-    tenths = F.when((F.col("mn") > 0) & (F.col("inner") > 0), F.col("best")).cast("int")
-    return best.join(between, by, "left").select(
-        *by, tenths.alias("tenths"), (tenths / 10.0).alias("lambda")
+    likelihood = F.expr(
+        "transform(m, (v, i) -> struct(-n / 2 * ln(v.q / n - v.s / n * (v.s / n)) "
+        f"+ ((i + {GRID_TENTHS[0]}) / 10D - 1) * slog AS ll, -i AS i))"
     )
+    best = F.lit(GRID_TENTHS[0]) - F.array_max(likelihood)["i"]
+    tenths = F.when(F.expr("mn > 0 AND inner > 0"), best).cast("int")
+    return stats.select(*by, tenths.alias("tenths")).withColumn("lambda", F.col("tenths") / 10.0)
 
 
 def boxcox_apply(x: Column, tenths: Column) -> Column:
@@ -144,10 +137,18 @@ def to_long(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return df.select(*keys, *columns).unpivot(keys, columns, "column_name", "value")
 
 
-def standard_stats(long: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Mean and sample standard deviation per group."""
-    return long.groupBy(*by).agg(
-        F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd")
+def standard_stats(long: DataFrame, by: list[str], value: str, weight: str | None = None) -> DataFrame:
+    """Mean and sample standard deviation per group.  ``weight`` names a column
+    that says how many rows each row stands for; the groups must then be few."""
+    if weight is None:
+        return long.groupBy(*by).agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"))
+    x, w = F.col(value), F.col(weight)
+    known = long.filter(x.isNotNull())
+    means = known.groupBy(*by).agg(F.sum(w).alias("_n"), (F.sum(w * x) / F.sum(w)).alias("mean"))
+    apart = known.join(F.broadcast(means), by)
+    squares = F.sum(w * (x - F.col("mean")) * (x - F.col("mean")))
+    return apart.groupBy(*by, "_n", "mean").agg(squares.alias("_q")).select(
+        *by, "mean", F.sqrt(F.col("_q") / F.nullif(F.col("_n") - 1, F.lit(0))).alias("sd")
     )
 
 

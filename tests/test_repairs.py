@@ -98,7 +98,7 @@ def _boxcox(x):
 def test_models_match_a_separate_fit(spark, data_dir):
     frame = models.prepared_model_frame(spark, f"{data_dir}/sf0.01")
     specs = list(models.SPECS.values())
-    fits, _ = model_plan.fit_models(frame, specs, ["final"])
+    fits, _ = model_plan.fit_models(model_plan.shared_counts(frame, specs), specs, ["final"])
     train = frame.filter("split = 'train'").toPandas()
     for spec in specs:
         rows = train.dropna(subset=list(spec.features))
