@@ -78,10 +78,13 @@ def runs(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
         i = j
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word (a run without ASCII white space), and for
-    each text the index of its first word (one more closes the last)."""
-    solid = ~SPACE[data]
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word (a run without ``blank`` bytes, which are
+    ASCII white space), and for each text the index of its first word (one more
+    closes the last)."""
+    solid = ~blank[data]
     start, end = solid.copy(), solid.copy()
     start[1:] &= ~solid[:-1]
     end[:-1] &= ~solid[1:]
@@ -118,3 +121,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * _M2
     h = (h ^ (h >> np.uint64(29))) * _M1
     return h ^ (h >> np.uint64(32))
+
+
+def cut_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The UTF-8 text of each span of ``data``."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[at]))]
+    return pa.Array.from_buffers(pa.string(), len(starts), buffers)

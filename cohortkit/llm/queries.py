@@ -16,6 +16,7 @@ from cohortkit.llm.lines import without_shared_blocks
 from cohortkit.llm.mixing import mixed_order
 from cohortkit.llm.ngrams import learnt, scored
 from cohortkit.llm.packing import packed
+from cohortkit.llm.phrases import collocations
 from cohortkit.llm.simhash import simhash_components, with_fingerprints
 from cohortkit.llm.suffixes import without_repeats
 
@@ -130,3 +131,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth one."""
     found = near_neighbours(_table(spark, root, "embeddings"), _queries)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(_table(spark, root, "documents"))
