@@ -49,3 +49,14 @@ def component_roots(links: DataFrame) -> DataFrame:
             return current.withColumnRenamed("other", "root")
         mark = seen
         current = stored(_small(_large(current)), "links")
+
+
+def with_components(rows: DataFrame, node: str, links: DataFrame, key: str) -> DataFrame:
+    """All columns and rows of ``rows`` with ``_component``: the smallest ``key``
+    among all rows whose LONG ``node`` is reachable through ``links`` (node,
+    other)."""
+    first = stored(rows.groupBy(F.col(node).alias("node")).agg(F.min(key).alias("first")), "nodes")
+    rooted = first.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = rooted.groupBy("root").agg(F.min("first").alias("_component"))
+    named = rooted.join(least, "root").select(F.col("node").alias(node), "_component")
+    return rows.join(named, node).select(*rows.columns, "_component")

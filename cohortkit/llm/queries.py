@@ -17,6 +17,7 @@ from cohortkit.llm.mixing import mixed_order
 from cohortkit.llm.ngrams import learnt, scored
 from cohortkit.llm.packing import packed
 from cohortkit.llm.phrases import collocations
+from cohortkit.llm.shingles import similar_documents
 from cohortkit.llm.simhash import simhash_components, with_fingerprints
 from cohortkit.llm.suffixes import without_repeats
 
@@ -136,3 +137,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 strongest collocations of each language."""
     return collocations(_table(spark, root, "documents"))
+
+
+def similar_shingle_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their shingles of three words."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return similar_documents(docs).select(
+        "doc_id", F.col("_n_shingles").alias("n_shingles"), F.col("_component").alias("component_id")
+    )
