@@ -65,3 +65,16 @@ def blocked_filter(hashes: DataFrame, max_blocks: int = MAX_BLOCKS) -> BlockedFi
     table = marked.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     made.blocks[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return made
+
+
+def filtered(rows: DataFrame, column: str, held: BlockedFilter) -> DataFrame:
+    """The rows whose LONG ``column`` the filter's first shard may hold."""
+    shared = rows.sparkSession.sparkContext.broadcast(held)
+    at = rows.columns.index(column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.asarray(batch.column(at)).view(np.uint64)
+            yield batch.filter(pa.array(shared.value.may_hold(np.zeros(len(hashes), np.int64), hashes)))
+
+    return rows.mapInArrow(keep, rows.schema)

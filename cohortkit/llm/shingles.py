@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.bloom import blocked_filter, filtered
 from cohortkit.llm.common import LOWER, flat_text, from_text, hash_spans, mixed, plain, runs, split_words, stored
 from cohortkit.llm.components import with_components
 
@@ -188,18 +189,26 @@ def _centred(keys: DataFrame) -> DataFrame:
     return cells.unionByName(cells.select("centre", F.col("centre").alias("member"), "part", "other").distinct())
 
 
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """(key, member) of blocks that several rows have.  Most blocks are alone, so
+    keys are counted without their sets, and a filter of those that repeat
+    leaves few rows to move; it may let some others through."""
+    keys = sets.select(F.explode("_keys").alias("hash"))
+    repeated = keys.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    held = blocked_filter(stored(repeated.select(F.lit(0).alias("shard"), "hash"), "repeated-keys"))
+    return filtered(sets.select(F.explode("_keys").alias("key"), F.col("_set").alias("member")), "key", held)
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Links (node, other) that connect all similar sets.  ``docs`` has _row and
     _text, ``sets`` each row's set and block keys."""
+    cells = stored(_centred(_shared_keys(sets)), "centres")
     # One row stands for all with the same set.
-    kinds = stored(sets.where("size(_keys) > 0").groupBy("_set").agg(F.min(F.struct("_row", "_keys")).alias("s")), "sets")
-    cells = stored(_centred(kinds.select(F.explode("s._keys").alias("key"), F.col("_set").alias("member"))), "centres")
-    wanted = kinds.join(cells.select(F.col("member").alias("_set")).distinct(), "_set").select("_set", "s._row")
-    texts = docs.join(wanted, "_row").select("_set", "_text")
-    shingled = stored(
-        from_text(texts, "_text", "hashes binary", lambda t: [_set_bytes(t, words)], keep_text=False), "sets"
-    ).withColumnRenamed("_set", "member")
-    members = cells.join(shingled, "member").repartition("centre", "part", "other")
+    wanted = sets.join(cells.select(F.col("member").alias("_set")).distinct(), "_set", "left_semi")
+    wanted = stored(wanted.groupBy(F.col("_set").alias("member")).agg(F.min("_row").alias("_row")), "members")
+    held = blocked_filter(wanted.select(F.lit(0).alias("shard"), F.xxhash64("_row").alias("hash")))
+    texts = filtered(docs.select("*", F.xxhash64("_row").alias("_hash")), "_hash", held).drop("_hash")
+    members = cells.join(texts.join(wanted, "_row").drop("_row"), "member").repartition("centre", "part", "other")
     members = members.sortWithinPartitions("centre", "part", "other", F.col("member") != F.col("centre"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,24 +222,20 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, threshold: Fract
 
         for batch in batches:
             own = zip(*(batch.column(c).to_pylist() for c in ("centre", "part", "other")))
-            for here, name, hashes in zip(own, batch.column("member").to_pylist(), batch.column("hashes")):
+            sets = (h[a:b] for h, at in shingle_sets(batch.column("_text"), words) for a, b in zip(at[:-1], at[1:]))
+            for here, name, hashes in zip(own, batch.column("member").to_pylist(), sets):
                 if here != cell and held:
                     yield solved()
                     names, held = [], []
                 cell = here
                 names.append(name)
-                held.append(np.frombuffer(hashes.as_buffer(), np.uint64))
+                held.append(hashes)
         if held:
             yield solved()
 
     return members.mapInArrow(compare, "node long, other long")
 
 
-def _set_bytes(texts: pa.Array, words: int) -> pa.Array:
-    out = [h[a:b].tobytes() for h, at in shingle_sets(texts, words) for a, b in zip(at[:-1], at[1:])]
-    return pa.array(out, pa.binary())
-
-
 def similar_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
