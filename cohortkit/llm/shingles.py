@@ -208,7 +208,12 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, threshold: Fract
     wanted = stored(wanted.groupBy(F.col("_set").alias("member")).agg(F.min("_row").alias("_row")), "members")
     held = blocked_filter(wanted.select(F.lit(0).alias("shard"), F.xxhash64("_row").alias("hash")))
     texts = filtered(docs.select("*", F.xxhash64("_row").alias("_hash")), "_hash", held).drop("_hash")
-    members = cells.join(texts.join(wanted, "_row").drop("_row"), "member").repartition("centre", "part", "other")
+    places = cells.join(wanted, "member").groupBy("_row", "member").agg(
+        F.collect_list(F.struct("centre", "part", "other")).alias("cells")
+    )
+    # Both sides grow with the corpus, so they are always merged, never broadcast.
+    placed = texts.join(places.hint("merge"), "_row").select("_text", "member", F.inline("cells"))
+    members = placed.repartition("centre", "part", "other")
     members = members.sortWithinPartitions("centre", "part", "other", F.col("member") != F.col("centre"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
