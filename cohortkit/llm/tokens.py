@@ -21,15 +21,14 @@ _LATIN_END = "\u0130"
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.  Special tokens'
-    names in a text count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does:
+    the name of a special token in a text gets that token's id."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.mark = self._ids(_MARK)
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
