@@ -144,22 +144,31 @@ def _pair_shard(context: np.ndarray, count: np.ndarray, part: np.ndarray, shards
     return (mixed(key) % np.uint64(shards)).astype(np.int64)
 
 
-@lru_cache(maxsize=None)
+@lru_cache(maxsize=1)
+def _opened(folder: str) -> dict[str, tuple]:
+    """What is open of one model.  Workers outlive a model, so the files of an
+    earlier one are let go."""
+    return {}
+
+
+def _level(folder: str, file: str, sequences: tuple[str, ...], values: str) -> tuple:
+    files = _opened(folder)
+    if file not in files:
+        parts = _mapped(f"{folder}/{file}")
+        files[file] = *(_sequence(parts, name) for name in sequences), parts[values]
+    return files[file]
+
+
 def _first_level(folder: str, shard: int) -> tuple[EliasFano, np.ndarray]:
-    parts = _mapped(f"{folder}/words-{shard}")
-    return _sequence(parts, "hash"), parts["count"]
+    return _level(folder, f"words-{shard}", ("hash",), "count")
 
 
-@lru_cache(maxsize=None)
 def _second_level(folder: str, shard: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
-    parts = _mapped(f"{folder}/pairs-{shard}")
-    return _sequence(parts, "context"), _sequence(parts, "pointer"), _sequence(parts, "follower"), parts["code"]
+    return _level(folder, f"pairs-{shard}", ("context", "pointer", "follower"), "code")
 
 
-@lru_cache(maxsize=None)
 def _third_level(folder: str, shard: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
-    parts = _mapped(f"{folder}/triples-{shard}")
-    return _sequence(parts, "pointer"), _sequence(parts, "total"), _sequence(parts, "follower"), parts["code"]
+    return _level(folder, f"triples-{shard}", ("pointer", "total", "follower"), "code")
 
 
 def _codes(share: np.ndarray) -> np.ndarray:

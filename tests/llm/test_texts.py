@@ -76,7 +76,6 @@ def test_packing_keeps_every_token(docs, no_docs):
         assert [r["offset"] for r in group] == [sum(x["length"] for x in group[:i]) for i in range(len(group))]
         assert sum(r["length"] for r in group) <= 64 and len(group) <= 4 and sum(r["loss_tokens"] for r in group) <= 50
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
 
     def ids(text):
         return tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -254,3 +253,23 @@ def test_language_model(docs, no_docs):
         assert abs(r["_score"] - exact) < 0.02 * len(text)  # probabilities are kept in one byte
     assert scored(docs, learnt(no_docs)).count() == docs.count()
     assert scored(no_docs, model).count() == 0
+
+
+def test_special_names_get_their_ids():
+    from tokenizers import Tokenizer
+
+    from cohortkit.llm.tokens import WordEncoder
+
+    names = ["<|endoftext|>", "a <|endoftext|> b", "x<|endoftext|>y.", "<|startoftext|>Hi, you!<|endoftext|>.", "<|ENDOFTEXT|>"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(names, WordEncoder(TOKENIZER).encode(names)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_files_of_an_earlier_model_are_let_go():
+    from cohortkit.llm import ngrams
+
+    ngrams._opened("one")["words-0"] = ("mapped",)
+    assert ngrams._opened("one")
+    ngrams._opened("two")
+    assert not ngrams._opened("one")
