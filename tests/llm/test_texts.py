@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortkit.llm.common import stored
 from cohortkit.llm.importance import BUCKETS, _ngrams, resampled, top_k_bound
-from cohortkit.llm.licenses import TEMPLATES, Scanner, license_notices
+from cohortkit.llm.licenses import COVERAGE, TEMPLATES, Scanner, _probes, license_notices
 from cohortkit.llm.lines import without_shared_blocks
 from cohortkit.llm.mixing import mixed_order, schedule
 from cohortkit.llm.ngrams import DISCOUNT, learnt, scored
@@ -139,14 +139,28 @@ def test_license_notices(spark, docs, no_docs):
         "CC-BY-4.0": "Licensed under CC BY 4.0.",
         "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
         "CC-BY-NC-SA-3.0": "Licensed under CC BY-NC-SA 3.0.",
+        "Apache-2.0": "It is licensed under the Apache 2.0 license.",
+        "LGPL-3.0": "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
     }
     scanner = Scanner(TEMPLATES)
     for name, notice in notices.items():
-        assert [n[0] for n in scanner.notices(f"Some words. {notice} More words, and 3 others.", 0.8)] == [name]
-    assert scanner.notices("Licensed under the Zlib License.", 0.8) == []
+        assert [n[0] for n in scanner.notices(f"Some words. {notice} More words, and 3 others.")] == [name]
+    for other in ("Licensed under the Zlib License.", "SPDX-License-Identifier: EPL-2.0"):
+        assert scanner.notices(other) == []
     assert license_notices(docs, ["doc_id"]).count() == license_notices(no_docs, ["doc_id"]).count() == 0
 
 
+def test_notices_without_their_rarest_words():
+    scanner = Scanner(TEMPLATES)
+    for _, words in scanner.templates:
+        probes = _probes(words, COVERAGE)
+        if len(words) > 20 and len(probes) > 1:
+            for kept in probes:
+                left = " ".join(w for i, w in enumerate(words) if i == kept or i not in probes)
+                assert [n[0] for n in scanner.notices(f"Before it. {left} After it.")] == [name]
+
+
 def test_resampling_drops_junk(spark, docs, no_docs):
     good = [(i, " ".join(f"word{(i * k) % 50}" for k in range(400)), True) for i in range(200)]
     junk = [(1000 + i, " ".join(f"$$${(i * k) % 50}" for k in range(400)), False) for i in range(60)]
