@@ -10,7 +10,21 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
-_BLOCK = 8  # words between two entries of the rank directory
+_BLOCK = 4  # words between two entries of the rank directory
+# One in every lane of eight or sixteen bits, and the highest bit of each lane.
+_ONES_8, _TOPS_8 = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+_ONES_16, _TOPS_16 = np.uint64(0x0001000100010001), np.uint64(0x8000800080008000)
+# Where the k-th one of each byte stands.
+_IN_BYTE = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[:8] for b in range(256)], np.uint8)
+
+
+def _lane(counts: np.ndarray, k: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lane of ``bits`` bits in which the k-th one falls, given how many
+    each lane of a word counts, and how many ones precede that lane."""
+    one, top = (_ONES_8, _TOPS_8) if bits == 8 else (_ONES_16, _TOPS_16)
+    total = counts * one  # lane by lane, with all lower ones
+    lane = np.bitwise_count(((k * one | top) - total) & top).astype(np.uint64) * np.uint64(bits)
+    return lane, (total << np.uint64(bits)) >> lane & np.uint64((1 << bits) - 1)
 
 
 def _packed(values: np.ndarray, bits: int) -> np.ndarray:
@@ -51,26 +65,22 @@ class EliasFano:
         before = self.ones if bit else self.zeros
         block = np.searchsorted(before, k, "right") - 1
         left = (k - before[block]).astype(np.uint64)
-        word = block * _BLOCK
-        chosen = np.zeros(len(k), np.uint64)
-        at = word.copy()
-        open_ = np.ones(len(k), bool)
-        for i in range(_BLOCK):
-            x = self.words[word + i] if bit else ~self.words[word + i]
-            n = np.bitwise_count(x)
-            here = open_ & (left < n)
-            chosen[here], at[here] = x[here], word[here] + i
-            open_ &= ~here
-            left[open_] -= n[open_]
-        place = np.zeros(len(k), np.uint64)
-        for half in (32, 16, 8, 4, 2, 1):
-            half = np.uint64(half)
-            n = np.bitwise_count(chosen & ((_ONE << half) - _ONE))
-            up = left >= n
-            left = np.where(up, left - n, left)
-            chosen = np.where(up, chosen >> half, chosen)
-            place += np.where(up, half, np.uint64(0))
-        return at * 64 + place.astype(np.int64)
+        words = self.words.reshape(-1, _BLOCK)[block]
+        if not bit:
+            words = ~words
+        lane, less = _lane(np.bitwise_count(words).astype("<u2").view("<u8")[:, 0], left, 16)
+        left -= less
+        word = (lane >> np.uint64(4)).astype(np.int64)
+        chosen = words[np.arange(len(k)), word]
+        counts = np.bitwise_count(chosen.view(np.uint8)).view("<u8")
+        lane, less = _lane(counts, left, 8)
+        place = _IN_BYTE[chosen >> lane & np.uint64(255), left - less]
+        return (block * _BLOCK + word) * 64 + lane.astype(np.int64) + place
+
+    def _next_zero(self, i: np.ndarray) -> np.ndarray:
+        """The first zero from each place on, or -1 if its word has no more."""
+        rest = ~self.words[i >> 6] >> (i & 63).astype(np.uint64)
+        return np.where(rest > 0, i + np.bitwise_count(~rest & (rest - _ONE)), -1)
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         bit = i * self.bits
@@ -88,9 +98,12 @@ class EliasFano:
             return np.full(len(x), -1)
         x = x.astype(np.uint64)
         high, want = (x >> np.uint64(self.bits)).astype(np.int64), x & self.mask
-        end = self._select(high, 0) - high
-        low = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
-        first, last = low.copy(), end.copy()
+        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) + 1, 0)
+        end = self._next_zero(start)
+        beyond = np.flatnonzero(end < 0)
+        end[beyond] = self._select(high[beyond], 0)
+        end -= high
+        first, last = start - high, end.copy()
         live = np.flatnonzero(first < last)
         while len(live):
             mid = (first[live] + last[live]) // 2

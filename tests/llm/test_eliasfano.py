@@ -1,0 +1,24 @@
+"""Elias-Fano sequences against plain binary search."""
+
+import numpy as np
+import pytest
+
+from cohortkit.llm.eliasfano import EliasFano, encode
+
+
+@pytest.mark.parametrize(("universe", "size"), [(10, 1), (1000, 1000), (100_000, 90_000), (1 << 20, 10), (1 << 60, 5000)])
+def test_values_and_places(universe, size):
+    random = np.random.default_rng(size)
+    values = np.unique(random.integers(0, universe, size)) if size < universe else np.arange(universe)
+    coded = EliasFano(encode(values, universe))
+    assert (coded.value(np.arange(len(values))) == values).all()
+    asked = np.concatenate([values, random.integers(0, universe, 3000)])
+    place = np.minimum(np.searchsorted(values, asked), len(values) - 1)
+    assert (coded.find(asked) == np.where(values[place] == asked, place, -1)).all()
+
+
+def test_repeated_values():
+    values = np.sort(np.random.default_rng(1).integers(0, 50, 3000))
+    coded = EliasFano(encode(values, 51))
+    assert (coded.value(np.arange(3000)) == values).all()
+    assert (coded.find(values) == np.searchsorted(values, values)).all()
