@@ -34,7 +34,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
 
 
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -2,20 +2,17 @@
 
 Registrations stream from a landing folder (files are taken in arrival
 order, ``max_files`` per micro-batch) and qualify against a static lookup.
-Each (term, student) key is emitted once: ``dropDuplicates`` keeps the keys
-seen so far in the state store, with no watermark, so a row arriving long
-after its term still counts and a repeated row never yields a second output
-row.  The Parquet file sink commits each micro-batch exactly once through its
-metadata log, and the checkpoint records source offsets and state, so a job
-stopped at any point resumes where it left off.
+Each micro-batch adds the (term, student) keys that the table lacks, so a row
+arriving long after its term still counts and a repeated row never yields a
+second output row.  The checkpoint records which files were read.  A batch that
+was cut off runs again and adds only what is still missing, so a job stopped at
+any point resumes where it left off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +22,7 @@ from cohortkit.config import DEFAULT_CONFIG, CohortConfig
 from cohortkit.plans.cohort import qualifying_registrations
 from cohortkit.sources.schemas import declared_schema
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TABLE_SCHEMA = "term string, student_id bigint"
 
 
 def stream_path(path: str) -> str:
@@ -39,7 +36,7 @@ def stream_path(path: str) -> str:
 class EnrolledTermsStream:
     source: str  # registrations file or landing folder
     table: str  # output table folder
-    checkpoint: str  # offsets, state and commit log
+    checkpoint: str  # offsets and commit log
     # Files per micro-batch: enough to keep batches large on a busy landing
     # folder, bounded so one batch never takes the whole backlog.
     max_files: int = 1000
@@ -59,37 +56,27 @@ class EnrolledTermsStream:
             .option("maxFileAge", "36500d")
             .parquet(stream_path(self.source))
         )
-        keys = (
-            qualifying_registrations(registrations, code_values, cfg)
-            .select("term", "student_id")
-            .mapInArrow(once_per_batch, "term string, student_id bigint")
-            .dropDuplicates(["term", "student_id"])
-        )
-        writer = (
-            keys.writeStream.format("parquet")
-            .option("path", self.table)
-            .option("checkpointLocation", self.checkpoint)
-            .outputMode("append")
-        )
+        # A table to compare the first batch with.
+        spark.createDataFrame([], TABLE_SCHEMA).write.mode("ignore").parquet(self.table)
+        keys = qualifying_registrations(registrations, code_values, cfg).select("term", "student_id")
+        writer = keys.writeStream.foreachBatch(self.add_missing).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def run_available(self, spark: SparkSession, code_values: DataFrame, cfg: CohortConfig = DEFAULT_CONFIG) -> DataFrame:
         """Process every file present now, then return the whole table."""
-        use_rocksdb(spark)
         self.start(spark, code_values, cfg, available_now=True).awaitTermination()
         return self.read(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema("term string, student_id bigint").parquet(self.table)
-
+        return spark.read.schema(TABLE_SCHEMA).parquet(self.table)
 
-def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated rows go before they are shuffled, so a student with very many
-    registrations sends few of them to the task that keeps its keys."""
-    for batch in batches:
-        distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([])
-        yield from distinct.combine_chunks().to_batches()
+    def add_missing(self, batch: DataFrame, _: int) -> None:
+        """Repeated rows go before they are shuffled, so a student with very
+        many registrations is no burden to one task."""
+        known = self.read(batch.sparkSession).alias("known")
+        same = F.expr("new.term <=> known.term AND new.student_id <=> known.student_id")
+        batch.distinct().alias("new").join(known, same, "left_anti").write.mode("append").parquet(self.table)
 
 
 FILES_SCHEMA = "generation int, path string, modified timestamp, length long"
@@ -113,12 +100,3 @@ def source_generation(spark: SparkSession, source: str, log: str) -> int:
     fresh = found.join(last, "path", "left_anti").select(F.lit(generation).alias("generation"), "path", "modified", "length")
     fresh.write.mode("append").parquet(log)
     return generation
-
-
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keep large dedup state in RocksDB rather than the JVM heap, unless the
-    session already names a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)

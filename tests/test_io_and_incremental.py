@@ -71,6 +71,10 @@ def test_stream_survives_restart_with_late_and_repeated_rows(spark, scratch):
         expected = cohort_plan.enrolled_terms(table(spark, "registrations", seen), code_values)
         assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
     assert result.count() == 4
+    # A batch that runs again, after part of it was written, adds only the rest.
+    stream.add_missing(result.union(spark.createDataFrame([("201740", 9), ("201740", 9)], result.schema)), 0)
+    stream.add_missing(result, 0)
+    assert stream.read(spark).count() == 5
 
 
 def test_refresh_writes_only_changed_falls_and_never_deletes(spark, scratch):
