@@ -126,7 +126,7 @@ def resampled(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", labelled: int = LABELLED, seed: int = 7
 ) -> DataFrame:
     """All columns of ``docs`` with ``_log_ratio`` (DOUBLE), ``_draw`` (the
-    log-ratio plus Gumbel noise) and ``_kept`` (BOOLEAN).
+    log-ratio plus Gumbel noise) and ``_kept`` (BOOLEAN).  Columns named with a leading underscore go.
 
     ``labels`` holds ``key`` and ``good`` (BOOLEAN); at most ``labelled`` of
     its rows, in hash order, are used.  Half teach the target model, half fix

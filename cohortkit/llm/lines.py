@@ -97,6 +97,7 @@ def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def without_shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``text`` rewritten, ``_n_lines``
     and ``_cut_lines`` (the positions, from 0, of the lines taken out).
+    Columns named with a leading underscore go.
 
     The earlier of two documents is the one with the smaller ``key``; null keys
     come last, and rows with one key follow a hash of their texts; rows alike in

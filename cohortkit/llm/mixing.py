@@ -75,6 +75,7 @@ def mixed_order(
 ) -> DataFrame:
     """All columns and rows of ``docs`` with ``_slot`` (LONG: the block's place
     in the mixture) and ``_place`` (LONG: the document's, ascending, unique).
+    Columns named with a leading underscore go.
 
     Without ``weights``, sources follow their size to the power 0.7.  A null
     source is a source of its own.  Sources that ``weights`` leaves out have the

@@ -449,7 +449,8 @@ def _chances(model: NgramModel, hashes: np.ndarray, first: np.ndarray) -> tuple[
 def scored(docs: DataFrame, model: NgramModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """All columns and rows of ``docs`` with ``_n_tokens`` (words and the end),
     ``_n_known`` (those in the training text), ``_base`` and ``_score``: log-10
-    probabilities of the text by word shares alone and by the model."""
+    probabilities of the text by word shares alone and by the model.  Columns of
+    ``docs`` named with a leading underscore go."""
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         data, offsets = flat_text(texts)

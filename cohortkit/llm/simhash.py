@@ -56,7 +56,7 @@ def majority_bits(hashes: np.ndarray) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", keep_text: bool = True) -> DataFrame:
     """All columns of ``docs`` and ``_fingerprint`` (LONG, the 64 bits as a
-    signed value).  A null text is treated as empty."""
+    signed value).  A null text is treated as empty.  Columns named with a leading underscore go."""
 
     def mark(texts: pa.Array) -> list[np.ndarray]:
         raw = texts.fill_null("").cast(pa.binary())

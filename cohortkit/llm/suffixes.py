@@ -290,7 +290,7 @@ def without_repeats(
 ) -> DataFrame:
     """All rows and columns of ``docs`` with ``_kept`` (BINARY: the bytes that
     stay, end to end), ``_n_bytes`` and ``_removed``, the maximal removed runs
-    as (start, end).
+    as (start, end).  Columns named with a leading underscore go.
 
     All copies go, the first included.  A null text is empty; texts shorter
     than ``length`` stay whole.  Strings are judged on the texts as given and
