@@ -269,6 +269,38 @@ def test_language_model(docs, no_docs):
     assert scored(no_docs, model).count() == 0
 
 
+def test_model_files_follow_the_text(spark, docs, monkeypatch):
+    """However few partitions Spark shuffles to, no task merges a large model alone."""
+    from cohortkit.llm import ngrams
+
+    def scores(model):
+        return sorted(r["_score"] for r in scored(docs, model).collect())
+
+    expected = scores(learnt(docs))
+    monkeypatch.setattr(ngrams, "_FILE_WORDS", 200, raising=False)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        model = learnt(docs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert model.tokens > 2000 and len(model.triples) >= 10
+    assert np.allclose(scores(model), expected, rtol=1e-9)
+
+
+def test_model_files_are_read_in_place(docs):
+    """A worker that copied what it opens would end up holding the whole model."""
+    from cohortkit.llm import ngrams
+
+    model = learnt(docs)
+    opened = {f"triples-{s}": ngrams._mapped(f"{model.folder}/triples-{s}") for s in model.triples}
+    with open("/proc/self/maps") as lines:
+        maps = [line.split() for line in lines]
+    for file, parts in opened.items():
+        own = [[int(e, 16) for e in m[0].split("-")] for m in maps if m[-1].endswith(f"{model.folder.split('/')[-1]}/{file}")]
+        assert own and all(any(a <= p.ctypes.data < b for a, b in own) for p in parts.values())
+
+
 def test_special_names_get_their_ids():
     from tokenizers import Tokenizer
 
