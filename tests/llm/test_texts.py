@@ -312,6 +312,22 @@ def test_special_names_get_their_ids():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_learnt_once_whatever_their_case_and_stops():
+    from tokenizers import Tokenizer
+
+    from cohortkit.llm.tokens import WordEncoder
+
+    encoder, tokenizer = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    encoder.encode(["House house, HOUSE?! house\nÉté été."])
+    assert set(encoder.known) == {"house", "été", "", ",", "?!", "."}
+    # Made-up texts of characters that are easily taken apart wrongly.
+    marks = [*"abAB09.,;:!?' \n\t\r\x00\x01\x0b\x85\xa0²ªßÉé×İıΣς\u0301中😀", "'s", "'LL", "Ab.", "<|endoftext|>"]
+    rng = np.random.default_rng(8)
+    texts = ["", *("".join(rng.choice(marks, n)) for n in rng.integers(1, 30, 3000))]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_files_of_an_earlier_model_are_let_go():
     from cohortkit.llm import ngrams
 
