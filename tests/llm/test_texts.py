@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -335,3 +336,41 @@ def test_files_of_an_earlier_model_are_let_go():
     assert ngrams._opened("one")
     ngrams._opened("two")
     assert not ngrams._opened("one")
+
+
+def test_ascending_sequences_find_what_they_hold():
+    from cohortkit.llm.eliasfano import EliasFano, encode
+
+    rng = np.random.default_rng(5)
+    for top in (1, 100, 10**5, 1 << 40, 1 << 60):
+        for n in (0, 1, 60, 5000):
+            # Half of the values crowd at the start, where one high part holds many.
+            values = np.unique(np.concatenate([rng.integers(0, top, n), rng.integers(0, min(top, 2 * n + 1), n)]))
+            sequence = EliasFano(encode(values, top))
+            assert np.array_equal(sequence.value(np.arange(len(values))), values)
+            asked = np.concatenate([values, rng.integers(0, top, 300), [0, top - 1]])
+            place = {v: i for i, v in enumerate(values.tolist())}
+            assert sequence.find(asked).tolist() == [place.get(v, -1) for v in asked.tolist()]
+
+
+def test_followers_of_frequent_words_are_found_with_few_reads(spark, monkeypatch):
+    """Most words follow a frequent one; if its many followers crowded together,
+    each lookup would search among them."""
+    from cohortkit.llm import ngrams
+    from cohortkit.llm.common import flat_text
+    from cohortkit.llm.eliasfano import EliasFano
+
+    # Made-up text: "the" has thousands of followers.
+    text = " ".join(f"the w{i}" for i in range(6000))
+    model = learnt(spark.createDataFrame([(text,)], "text string"))
+    followers = [ngrams._second_level(model.folder, s)[2] for s in model.pairs]
+    reads, low = [], EliasFano._low
+
+    def counted(self, i):
+        if any(self is f for f in followers):
+            reads.append(len(i))
+        return low(self, i)
+
+    monkeypatch.setattr(EliasFano, "_low", counted)
+    ngrams._chances(model, *ngrams.words_of(*flat_text(pa.array([text]))))
+    assert 12000 <= sum(reads) < 3 * 12000
