spelling_variants: test all letters of a place in one step

Symptom: Looking for words one edit apart took more CPU than counting the words of the corpus.
Evidence: Over 0.51 GB of documents the edit stage took 181 task seconds; each letter at each place was tested by itself, with Numpy calls on a few hundred words and an Arrow batch for each letter.
Fix: A place is tested with all letters at once, one Arrow batch holds all edits found for a group of words, and the Bloom filter takes one shard for all hashes of a call.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 616 s, shuffle 0.57 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 122 -> 101 MB; at 6 GB of input CPU 5815 -> 4022 s, shuffle 3.69 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.93 GB, longest task 178 -> 81 s, peak JVM execution memory of a task 453 -> 252 MB; with hot keys, at 0.6 GB of input CPU 506 -> 396 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 122 -> 84 MB.

@@ -29,23 +29,22 @@ class BlockedFilter:
         self.edges = edges
         self.blocks = np.zeros(int(edges[-1]), np.uint64)
 
-    def place(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's block and the bits it sets there."""
-        size = (self.edges[shards + 1] - self.edges[shards]).astype(np.uint64)
+    def place(self, shard: int | np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's block and the bits it sets there; ``shard`` is one for all
+        or one for each."""
+        size = (self.edges[shard + 1] - self.edges[shard]).astype(np.uint64)
         spread = mixed(hashes)
         bits = np.zeros(len(hashes), np.uint64)
         for shift in (0, 6, 12, 18):
             bits |= np.uint64(1) << ((spread >> np.uint64(shift)) & np.uint64(63))
-        return self.edges[shards] + ((spread >> np.uint64(24)) % np.maximum(size, np.uint64(1))).astype(np.int64), bits
+        return self.edges[shard] + ((spread >> np.uint64(24)) % np.maximum(size, np.uint64(1))).astype(np.int64), bits
 
-    def may_hold(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        inside = (shards >= 0) & (shards < len(self.edges) - 1)
-        shards = np.where(inside, shards, 0)
-        inside &= self.edges[shards + 1] > self.edges[shards]
-        out = np.zeros(len(hashes), bool)
-        at, bits = self.place(shards[inside], hashes[inside])
-        out[inside] = self.blocks[at] & bits == bits
-        return out
+    def may_hold(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        """Which of ``hashes`` the shard may hold; none if there is no such shard."""
+        if not 0 <= shard < len(self.edges) - 1 or self.edges[shard] == self.edges[shard + 1]:
+            return np.zeros(len(hashes), bool)
+        at, bits = self.place(shard, hashes)
+        return self.blocks[at] & bits == bits
 
 
 def blocked_filter(hashes: DataFrame, max_blocks: int = MAX_BLOCKS) -> BlockedFilter:
@@ -75,6 +74,6 @@ def filtered(rows: DataFrame, column: str, held: BlockedFilter) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = np.asarray(batch.column(at)).view(np.uint64)
-            yield batch.filter(pa.array(shared.value.may_hold(np.zeros(len(hashes), np.int64), hashes)))
+            yield batch.filter(pa.array(shared.value.may_hold(0, hashes)))
 
     return rows.mapInArrow(keep, rows.schema)

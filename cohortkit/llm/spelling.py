@@ -27,7 +27,7 @@ from cohortkit.llm.common import mixed, stored
 
 # A form has at least so many times the word's count.
 RATIO = 10
-_TESTED = 1 << 21  # edits tested at once
+_TESTED = 1 << 18  # edits tested at once
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -49,27 +49,30 @@ def word_hashes(letters: np.ndarray) -> np.ndarray:
 
 def passing_edits(
     letters: np.ndarray, alphabet: np.ndarray, held: BlockedFilter
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Edits of words of one length (not empty) that the filter may hold: the word's index,
     the place, and the new letter or 0 for a deletion.  Of equal letters in a
     row only the first is deleted, and letters are replaced by later ones."""
-    n, length = letters.shape
-    terms = mixed(letters.astype(np.uint64)) * _powers(length)
+    length = letters.shape[1]
+    powers = _powers(length)
+    terms = mixed(letters.astype(np.uint64)) * powers
     whole = terms.sum(1, dtype=np.uint64)
     after = whole[:, None] - np.cumsum(terms, axis=1, dtype=np.uint64)
     shorter = whole[:, None] - after - terms + after * _INVERSE
     first = np.ones(letters.shape, bool)
     first[:, 1:] = letters[:, 1:] != letters[:, :-1]
     i, at = np.nonzero(first)
-    passed = held.may_hold(np.full(len(i), length - 1), shorter[i, at])
-    yield i[passed], at[passed], np.zeros(passed.sum(), np.uint32)
+    passed = held.may_hold(length - 1, shorter[i, at])
+    found = [(i[passed], at[passed], np.zeros(passed.sum(), np.uint32))]
+    # All words and letters of a place together: few words of a batch have one length.
+    new_terms = mixed(alphabet.astype(np.uint64)) * powers[:, None]
     for at in range(length):
-        without = whole - terms[:, at]
-        for letter in alphabet:
-            i = np.flatnonzero(letters[:, at] < letter)
-            edited = without[i] + mixed(np.full(1, letter, np.uint64)) * _powers(length)[at]
-            passed = i[held.may_hold(np.full(len(i), length), edited)]
-            yield passed, np.full(len(passed), at), np.full(len(passed), letter, np.uint32)
+        later = letters[:, at, None] < alphabet
+        edited = (whole - terms[:, at])[:, None] + new_terms[at]
+        i, new = np.divmod(np.flatnonzero(later)[held.may_hold(length, edited[later])], len(alphabet))
+        found.append((i, np.full(len(i), at), alphabet[new]))
+    i, at, letter = map(np.concatenate, zip(*found))
+    return i, at, letter
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -98,14 +101,16 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             own = batch.column(0).to_pylist()
             for length, at in _by_length(batch.column(1)):
-                for some in np.array_split(at, -(-len(at) * length // _TESTED)) if length else ():
-                    mine = [own[i] for i in some]
-                    for i, place, letter in passing_edits(_letters(mine, length), alphabet, held):
-                        pairs = [(mine[a], p, chr(c) if c else "") for a, p, c in zip(i.tolist(), place.tolist(), letter.tolist())]
-                        if pairs:
-                            yield pa.RecordBatch.from_pydict(
-                                {"word": [w for w, _, _ in pairs], "edited": [w[:p] + c + w[p + 1 :] for w, p, c in pairs]}
-                            )
+                step = max(1, _TESTED // max(1, length * len(alphabet)))
+                for start in range(0, len(at), step) if length else ():
+                    mine = [own[i] for i in at[start : start + step]]
+                    found = passing_edits(_letters(mine, length), alphabet, held)
+                    pairs = [(mine[i], p, chr(c) if c else "") for i, p, c in zip(*(x.tolist() for x in found))]
+                    edited = [w[:p] + c + w[p + 1 :] for w, p, c in pairs]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([w for w, _, _ in pairs], pa.string()), pa.array(edited, pa.string())],
+                        names=["word", "edited"],
+                    )
 
     edits = sized.mapInArrow(edit, "word string, edited string")
     return edits.join(words.select(F.col("word").alias("other")), F.col("edited") == F.col("other")).select("word", "other")

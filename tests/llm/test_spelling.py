@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cohortkit.llm import bloom
-from cohortkit.llm.spelling import spelling_forms
+from cohortkit.llm.spelling import passing_edits, spelling_forms
 
 
 def near(a, b):
@@ -52,3 +53,30 @@ def test_forms_match_all_comparisons(spark, monkeypatch, max_blocks):
 
 def test_no_words(spark):
     assert spelling_forms(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_the_letters_of_a_place_are_tested_together():
+    """One question to the filter for all deletions and one for each place, however many letters there are."""
+
+    class Everything:
+        asked = []
+
+        def may_hold(self, shard, hashes):
+            self.asked.append((shard, len(hashes)))
+            return np.ones(len(hashes), bool)
+
+    words, alphabet = ["abb", "cab"], "abc"
+    letters = np.array([[ord(c) for c in w] for w in words], np.uint32)
+    found = passing_edits(letters, np.array([ord(c) for c in alphabet], np.uint32), Everything())
+    assert Everything.asked == [(2, 5), (3, 2), (3, 3), (3, 2)]
+    assert sorted((words[i], at, chr(c) if c else "") for i, at, c in zip(*(x.tolist() for x in found))) == sorted(
+        [(w, at, "") for w in words for at in range(3) if w[at] != w[at - 1] or at == 0]
+        + [(w, at, c) for w in words for at in range(3) for c in alphabet if c > w[at]]
+    )
+
+
+def test_a_filter_without_the_shard_holds_nothing():
+    held = bloom.BlockedFilter(np.array([0, 0, 2]))
+    held.blocks[:] = ~np.uint64(0)
+    asked = np.arange(3, dtype=np.uint64)
+    assert [held.may_hold(s, asked).tolist() for s in (-1, 0, 1, 2)] == [[False] * 3] * 2 + [[True] * 3, [False] * 3]
