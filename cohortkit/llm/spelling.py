spelling_variants: pairs of near words bring their counts

Symptom: After near words were found, all pairs were shuffled again in both directions only to look up how frequent each word is.
Evidence: Over 0.51 GB of documents, 6.8 million pairs went through a sort-merge join with 1.1 million words, and every pair's text was then sorted and shuffled to choose a form, though most near words are too rare to be one.
Fix: The count travels with each pair, which saves the join; near words that are too rare to be the form are counted but no longer carried.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 616 s, shuffle 0.57 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 122 -> 101 MB; at 6 GB of input CPU 5815 -> 4022 s, shuffle 3.69 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.93 GB, longest task 178 -> 81 s, peak JVM execution memory of a task 453 -> 252 MB; with hot keys, at 0.6 GB of input CPU 506 -> 396 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 122 -> 84 MB.

@@ -76,10 +76,10 @@ def passing_edits(
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, other) for every two of the distinct words (word STRING) that
-    differ by exactly one character inserted, deleted or replaced; each two
-    once."""
-    sized = words.select("word", F.char_length("word").alias("length"))
+    """(word, n, other, other_n) for every two of the distinct words (word STRING,
+    n LONG) that differ by exactly one character inserted, deleted or replaced;
+    each two once."""
+    sized = words.select("word", F.char_length("word").alias("length"), "n")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +91,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 )
 
     # One shard for each length; a script has few letters beside its words.
-    held = blocked_filter(stored(sized.mapInArrow(hashed, "shard int, hash long"), "word-hashes"))
+    held = blocked_filter(stored(sized.drop("n").mapInArrow(hashed, "shard int, hash long"), "word-hashes"))
     letters = sized.select(F.explode(F.array_distinct(F.split("word", ""))).alias("c")).where("c <> ''").distinct()
     alphabet = np.array(sorted(ord(r["c"]) for r in letters.collect()), np.uint32)
     shared = words.sparkSession.sparkContext.broadcast((held, alphabet))
@@ -103,17 +103,19 @@ def near_words(words: DataFrame) -> DataFrame:
             for length, at in _by_length(batch.column(1)):
                 step = max(1, _TESTED // max(1, length * len(alphabet)))
                 for start in range(0, len(at), step) if length else ():
-                    mine = [own[i] for i in at[start : start + step]]
-                    found = passing_edits(_letters(mine, length), alphabet, held)
-                    pairs = [(mine[i], p, chr(c) if c else "") for i, p, c in zip(*(x.tolist() for x in found))]
-                    edited = [w[:p] + c + w[p + 1 :] for w, p, c in pairs]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([w for w, _, _ in pairs], pa.string()), pa.array(edited, pa.string())],
-                        names=["word", "edited"],
-                    )
+                    some = at[start : start + step]
+                    i, place, letter = passing_edits(_letters([own[k] for k in some], length), alphabet, held)
+                    i = some[i]
+                    edited = [
+                        own[k][:p] + (chr(c) if c else "") + own[k][p + 1 :]
+                        for k, p, c in zip(i.tolist(), place.tolist(), letter.tolist())
+                    ]
+                    word, n = (batch.column(c).take(pa.array(i)) for c in (0, 2))
+                    yield pa.RecordBatch.from_arrays([word, n, pa.array(edited, pa.string())], names=["word", "n", "edited"])
 
-    edits = sized.mapInArrow(edit, "word string, edited string")
-    return edits.join(words.select(F.col("word").alias("other")), F.col("edited") == F.col("other")).select("word", "other")
+    edits = sized.mapInArrow(edit, "word string, n long, edited string")
+    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return edits.join(others, F.col("edited") == F.col("other")).select("word", "n", "other", "other_n")
 
 
 def _by_length(lengths: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,15 +135,17 @@ def spelling_forms(counts: DataFrame, ratio: int = RATIO) -> DataFrame:
     """
     words = stored(counts.where("word IS NOT NULL").select("word", F.col("n").cast("long").alias("n")), "words")
     found = stored(near_words(words), "near-words")
-    both = found.unionByName(found.select(F.col("other").alias("word"), F.col("word").alias("other")))
-    near = both.join(words.select(F.col("word").alias("other"), F.col("n").alias("near_n")), "other")
+    near = found.union(found.select("other", "other_n", "word", "n"))
+    # Most near words are too rare to be a form: they are counted, not compared.
+    # One without a count is compared, and leaves the word without a form.
+    rare = F.coalesce(F.col("other_n") < F.col("n") * ratio, F.lit(False))
     best = near.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "other")).alias("best")
+        F.count(F.lit(1)).alias("n_near"),
+        F.min(F.when(~rare, F.struct((-F.col("other_n")).alias("less"), "other"))).alias("best"),
     )
-    joined = words.join(best, "word", "left")
     formed = F.col("best.less") * -1 >= F.col("n") * ratio
     table = stored(
-        joined.select(
+        words.join(best, "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(formed, F.col("best.other")).alias("form"), F.when(formed, -F.col("best.less")).alias("form_n"),
         ),

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from cohortkit.llm import bloom
-from cohortkit.llm.spelling import passing_edits, spelling_forms
+from cohortkit.llm.spelling import near_words, passing_edits, spelling_forms
 
 
 def near(a, b):
@@ -80,3 +80,20 @@ def test_a_filter_without_the_shard_holds_nothing():
     held.blocks[:] = ~np.uint64(0)
     asked = np.arange(3, dtype=np.uint64)
     assert [held.may_hold(s, asked).tolist() for s in (-1, 0, 1, 2)] == [[False] * 3] * 2 + [[True] * 3, [False] * 3]
+
+
+def test_near_words_bring_their_counts(spark):
+    words = spark.createDataFrame([("zebra", 100), ("zebr", 3), ("zebri", None), ("", 4)], "word string, n long")
+    pairs = {frozenset([(r.word, r.n), (r.other, r.other_n)]) for r in near_words(words).collect()}
+    assert pairs == {
+        frozenset(x)
+        for x in [(("zebra", 100), ("zebr", 3)), (("zebri", None), ("zebr", 3)), (("zebri", None), ("zebra", 100))]
+    }
+
+
+def test_a_near_word_without_a_count_leaves_the_form_open(spark):
+    rows = [("zebra", 100), ("zebr", 3), ("zebri", None), ("lions", 100), ("lion", 3), ("lionx", 11)]
+    got = {r.word: (r.form, r.n_near) for r in spelling_forms(spark.createDataFrame(rows, "word string, n long")).collect()}
+    assert got == {
+        "zebra": (None, 2), "zebr": (None, 2), "zebri": (None, 2), "lions": (None, 2), "lion": ("lions", 2), "lionx": (None, 2)
+    }
