near_duplicates: hash shingles without lists of places and hashes

Symptom: Fingerprints of the texts took most of the CPU of near-duplicate search.
Evidence: Over 0.51 GB of documents their stage took 106 task seconds; each text built lists of word starts, ends and hashes, and the bits of its hashes were summed in 24 small Numpy calls.
Fix: Shingles are joined from the words, hashed and put into one array as they come, and all bits are summed together, 16,384 hashes at a time.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 480 -> 423 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 6499 -> 2240 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 139 -> 36 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 433 -> 352 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -13,6 +13,8 @@ as many links as it has members, not all pairs.
 
 from __future__ import annotations
 
+from itertools import islice, repeat
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +29,7 @@ from cohortkit.llm.components import component_roots
 GROUP = 1 << 16
 TILE = 512
 _FLUSH = 1 << 20
+_COUNTED = 1 << 14  # hashes whose bits are counted at once
 _LOW_BITS = np.uint64(0x0101010101010101)
 _SHIFTS = np.arange(8, dtype=np.uint64)
 
@@ -35,22 +38,22 @@ def fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
     """The fingerprint of one UTF-8 text.  Upper-case ASCII letters are
     lowered; a text of fewer words than a shingle counts as one shingle, and
     a text without words has fingerprint zero."""
-    plain = b" ".join(text.lower().split())
-    if not plain:
+    words = text.lower().split()
+    if not words:
         return 0
-    gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)
-    starts, ends = [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(plain)]
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(plain[a:b], seed) for a, b in zip(starts, ends[shingle_words - 1 :])] or [digest(plain, seed)]
-    return majority_bits(np.array(hashes, np.uint64))
+    starts = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in starts)))
+    return majority_bits(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), np.uint64))
 
 
 def majority_bits(hashes: np.ndarray) -> int:
     """The 64-bit value whose bit k is set when over half of ``hashes`` set it."""
-    # Each byte of a word counts one bit of up to 255 hashes at a time.
-    padded = np.zeros((-(-len(hashes) // 255), 255), np.uint64)
-    padded.ravel()[: len(hashes)] = hashes
-    counts = np.stack([((padded >> k) & _LOW_BITS).sum(1).view(np.uint8).reshape(-1, 8).sum(0) for k in _SHIFTS], 1)
+    counts = np.zeros((8, 8), np.uint64)
+    for start in range(0, len(hashes), _COUNTED):
+        # Each byte of a word counts one bit of up to 255 hashes at a time.
+        bits = (hashes[start : start + _COUNTED] >> _SHIFTS[:, None]) & _LOW_BITS
+        sums = np.add.reduceat(bits, np.arange(0, bits.shape[1], 255), axis=1)
+        counts += sums.view(np.uint8).reshape(8, -1, 8).sum(1).T
     return int(np.packbits(2 * counts.ravel() > len(hashes), bitorder="little").view("<u8")[0])
 
 
