near_duplicates: compare only fingerprints that share a block of bits

Symptom: Comparing fingerprints grows with the square of their number and would come to outweigh all other work.
Evidence: Over 0.51 GB of documents the comparison took 27 task seconds for 236,000 fingerprints; like bit counts alone left about half of all pairs of a test with 20,000 values to compare.
Fix: Two fingerprints at most 4 bits apart have one of 5 blocks of bits in common, so tiles are also sorted and chosen by each block in turn. Links already known from another block are not joined again.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 480 -> 423 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 6499 -> 2240 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 139 -> 36 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 433 -> 352 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -3,8 +3,9 @@
 Each text gets a 64-bit fingerprint: bit k is set when it is set in over half
 of the hashes of its word shingles.  Fingerprints link when they differ in at
 most ``radius`` bits.  Two values whose counts of set bits differ by more than
-the radius cannot link, so only tiles with close bit counts are compared, by
-exclusive-or and a bit count over whole arrays.
+the radius cannot link, and of ``radius`` + 1 blocks of bits they have at least one
+in common.  So only tiles with close bit counts and a common block are compared,
+by exclusive-or and a bit count over whole arrays.
 
 Equal fingerprints are one value in the comparison, whatever their number.
 Each task returns the links as stars, so a large group of near copies yields
@@ -13,7 +14,7 @@ as many links as it has members, not all pairs.
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from cohortkit.llm.components import component_roots
 
 # Most fingerprints on one side of a comparison task.
 GROUP = 1 << 16
-TILE = 512
+TILE = 128
 _FLUSH = 1 << 20
 _COUNTED = 1 << 14  # hashes whose bits are counted at once
 _LOW_BITS = np.uint64(0x0101010101010101)
@@ -81,44 +82,49 @@ def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _bit_boxes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that puts like bit counts together, and for each tile in it
-    the least and most set bits in each quarter of the fingerprints."""
+def _bit_boxes(values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The order that puts equal blocks together, and in them like bit counts;
+    for each tile in it the least and most set bits in each quarter of the
+    fingerprints, and its first and last block."""
     quarters = np.bitwise_count(values.view(np.uint16).reshape(-1, 4)).astype(np.int16)
-    order = np.lexsort(quarters.T)
+    order = np.lexsort((*quarters.T, block))
     edges = np.arange(0, len(values), TILE)
-    return order, np.minimum.reduceat(quarters[order], edges), np.maximum.reduceat(quarters[order], edges)
+    ends = np.minimum(edges + TILE, len(values)) - 1
+    least, most = np.minimum.reduceat(quarters[order], edges), np.maximum.reduceat(quarters[order], edges)
+    return order, least, most, block[order[edges]], block[order[ends]]
 
 
 def close_groups(values: np.ndarray, split: int, radius: int) -> np.ndarray:
     """For each of ``values`` the index of the smallest value it is linked to,
     comparing the first ``split`` values with the others; with ``split`` equal
     to their number, all with all."""
-    left = values[:split]
-    right = values[split:] if split < len(values) else left
     base = split if split < len(values) else 0
     root = np.arange(len(values))
-    (lo, l_min, l_max), (ro, r_min, r_max) = _bit_boxes(left), _bit_boxes(right)
-    left, right = left[lo], right[ro]
-    differing, counted = np.empty((TILE, TILE), np.uint64), np.empty((TILE, TILE), np.uint8)
-    found, held = [], 0
-    for t in range(len(l_min)):
-        apart = np.maximum(0, np.maximum(r_min - l_max[t], l_min[t] - r_max)).sum(1)
-        tile = left[t * TILE : (t + 1) * TILE, None]
-        for u in np.flatnonzero(apart <= radius):
-            if base == 0 and u < t:
-                continue
-            other = right[u * TILE : (u + 1) * TILE]
-            bits = np.bitwise_xor(tile, other, out=differing[: len(tile), : len(other)])
-            near = np.bitwise_count(bits, out=counted[: len(tile), : len(other)]) <= radius
-            if near.any():
-                i, j = np.nonzero(near)
-                found.append((lo[t * TILE + i], base + ro[u * TILE + j]))
-                held += len(i)
-            if held > _FLUSH:
-                root = _joined(root, *map(np.concatenate, zip(*found)))
-                found, held = [], 0
-    return _joined(root, *map(np.concatenate, zip(*found))) if found else root
+    for low, high in pairwise(np.linspace(0, 64, radius + 2).astype(np.uint64)):
+        block = values << (np.uint64(64) - high) >> (np.uint64(64) - high + low)
+        lo, l_min, l_max, l_first, l_last = _bit_boxes(values[:split], block[:split])
+        ro, r_min, r_max, r_first, r_last = _bit_boxes(values[base:], block[base:])
+        ro = base + ro
+        found, held = [], 0
+        for t in range(len(l_min)):
+            apart = np.maximum(0, np.maximum(r_min - l_max[t], l_min[t] - r_max)).sum(1)
+            i = lo[t * TILE : (t + 1) * TILE]
+            for u in np.flatnonzero((apart <= radius) & (r_first <= l_last[t]) & (r_last >= l_first[t])):
+                if base == 0 and u < t:
+                    continue
+                j = ro[u * TILE : (u + 1) * TILE]
+                near = np.bitwise_count(values[i, None] ^ values[j]) <= radius
+                if near.any():
+                    # Most links of a large group are known from another block.
+                    a, b = np.nonzero(near & (root[i, None] != root[j]))
+                    found.append((i[a], j[b]))
+                    held += len(a)
+                if held > _FLUSH:
+                    root = _joined(root, *map(np.concatenate, zip(*found)))
+                    found, held = [], 0
+        if found:
+            root = _joined(root, *map(np.concatenate, zip(*found)))
+    return root
 
 
 def close_links(values: DataFrame, radius: int) -> DataFrame:

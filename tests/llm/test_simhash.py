@@ -50,3 +50,18 @@ def test_groups_match_all_comparisons(radius, part):
             break
         root = least
     assert simhash.close_groups(values, split, radius).tolist() == root.tolist()
+
+
+def test_only_tiles_with_a_common_block_are_compared(monkeypatch):
+    """Random values of one bit count share few blocks, so most pairs are never compared."""
+    rng = np.random.default_rng(1)
+    values = np.packbits(rng.permuted(np.tile([0, 1], (20_000, 32)).astype(np.uint8), axis=1), axis=1).view(np.uint64).ravel()
+    compared, count = [], np.bitwise_count
+
+    def counted(bits, **options):
+        compared.append(bits.size if bits.shape[-1] > 4 else 0)
+        return count(bits, **options)
+
+    monkeypatch.setattr(np, "bitwise_count", counted)
+    simhash.close_groups(values, len(values), 4)
+    assert 0 < sum(compared) < len(values) ** 2 / 12
